@@ -42,25 +42,34 @@ def _unpivot_profile(
     )
 
 
+def sketchable(df: DataFrame, column: str) -> Column:
+    """The column as a type the HLL sketch accepts; other types become their exact text."""
+    kind = df.schema[column].dataType.typeName()
+    c = F.col(column)
+    return c if kind in ("integer", "long", "string", "binary") else c.cast("string")
+
+
 def profile_table(
     df: DataFrame,
     columns: Sequence[str],
     period: Column,
-    approx_rsd: float | None = None,
+    sketch_lg_k: int | None = None,
 ) -> DataFrame:
     """Per column: rows, NULLs and distinct non-NULL values, with the table's first and last period.
 
     One aggregate computes every column's counts in the same scan. Exact distinct counts of
-    several columns are planned by Spark as one expanded aggregation; with ``approx_rsd`` they
-    become HyperLogLog++ sketches merged map-side instead.
+    several columns are planned by Spark as one expanded aggregation; with ``sketch_lg_k`` they
+    become HLL sketches of ``2**sketch_lg_k`` buckets, built per task and merged, so no value is
+    shuffled.
     """
     aggs: list[Column] = [F.count(F.lit(1)).alias("_rows")]
     for i, c in enumerate(columns):
         aggs.append(F.count_if(F.col(c).isNull()).alias(f"_nulls_{i}"))
-        if approx_rsd is None:
+        if sketch_lg_k is None:
             aggs.append(F.count_distinct(F.col(c)).alias(f"_distinct_{i}"))
         else:
-            aggs.append(F.approx_count_distinct(F.col(c), approx_rsd).alias(f"_distinct_{i}"))
+            estimate = F.hll_sketch_estimate(F.hll_sketch_agg(sketchable(df, c), sketch_lg_k))
+            aggs.append(estimate.alias(f"_distinct_{i}"))
     aggs += [F.min(period).alias("_first"), F.max(period).alias("_last")]
     return _unpivot_profile(df.agg(*aggs), columns)
 

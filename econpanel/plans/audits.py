@@ -46,7 +46,8 @@ UNIT_SWAP = {200: 80403, 80403: 200}
 
 # Distinct counts whose estimate falls below this are recounted exactly.
 EXACT_BELOW = 2000
-APPROX_RSD = 0.01
+# HLL sketch size: 2**14 buckets give a relative standard error of about 0.8%.
+SKETCH_LG_K = 14
 
 
 def profile_prices(prices: DataFrame) -> DataFrame:
@@ -62,17 +63,17 @@ def profile_economies(economies: DataFrame) -> DataFrame:
 
 
 def profile_prices_approx(prices: DataFrame) -> DataFrame:
-    """Price profile with HyperLogLog++ distinct counts, exact where the count is small.
+    """Price profile with HLL-sketched distinct counts, exact where the count is small.
 
-    One pass estimates every column with 1% relative standard error, so a 5% miss is a
-    five-sigma event. Columns estimated below ``EXACT_BELOW`` distinct values are then counted
-    exactly in a second pass over just those columns; small exact counts are cheap.
+    One pass sketches every column with about 0.8% relative standard error, so a 5% miss is a
+    six-sigma event. Columns estimated below ``EXACT_BELOW`` distinct values are then counted
+    exactly in a second pass over just those columns; their partial aggregates stay small.
     """
-    approx = profile_table(prices, PRICE_COLUMNS, F.year("date_from"), approx_rsd=APPROX_RSD)
-    small = [
-        r["column_name"]
-        for r in approx.where(F.col("distinct_count") < EXACT_BELOW).select("column_name").collect()
-    ]
+    sketched = profile_table(prices, PRICE_COLUMNS, F.year("date_from"), sketch_lg_k=SKETCH_LG_K)
+    # One row per profiled column: the aggregate is collected once and reused as it is.
+    profile = sketched.collect()
+    approx = prices.sparkSession.createDataFrame(profile, sketched.schema)
+    small = [r["column_name"] for r in profile if r["distinct_count"] < EXACT_BELOW]
     if not small:
         return approx
     exact = prices.agg(

@@ -171,7 +171,7 @@ def merge_by_id(
         rows = rows.join(known, [part_name, "id"], "left_anti")
     except AnalysisException:
         pass
-    rows.repartition(part_name).write.mode("append").partitionBy(part_name).parquet(path)
+    rows.hint("rebalance", part_name).write.mode("append").partitionBy(part_name).parquet(path)
 
 
 def merged(spark: SparkSession, target: str, schema: StructType, part_name: str) -> DataFrame:

@@ -74,10 +74,12 @@ def write_snapshot(
 ) -> str:
     """Write one build of the table as a new snapshot, not yet visible to readers.
 
-    Rows are clustered by the partition columns first so each partition gets few files.
+    With partition columns, the rows are rebalanced by them first: adaptive execution clusters
+    each partition value into few files and splits a value that holds too many rows over several
+    tasks, so one large year never lands on a single writer.
     """
     path = snapshot_path(table, version)
-    writer_df = df.repartition(*partition_by) if partition_by else df
+    writer_df = df.hint("rebalance", *partition_by) if partition_by else df
     writer = writer_df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
