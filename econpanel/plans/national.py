@@ -100,6 +100,13 @@ def wage_price_panel_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return store_panel(spark, source_dir)
 
 
+def panel_roundtrip_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the panel twice as a full refresh and read it back: the second build replaces the first."""
+    target = os.path.join(store_root(spark, source_dir), "panel_roundtrip")
+    store_panel(spark, source_dir, target)
+    return store_panel(spark, source_dir, target)
+
+
 def macro_panel_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build and store the panel, then the European macro table for its years."""
     panel = store_panel(spark, source_dir)
