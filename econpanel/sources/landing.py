@@ -9,10 +9,10 @@ partitions and read back with partition pruning.
 Merge folds batches that arrive in any order, with re-sent copies and late rows, into a stored
 table keyed by id. Because a re-sent row is identical to the stored one, replacing it changes
 nothing, so a merge only has to append the ids not yet stored: an anti-join of the batch against
-the stored keys. The stored table is partitioned by year and the anti-join includes the year. Spark
-does not prune partitions dynamically for anti-joins, so the merge first takes the batch's distinct
-years (a list bounded by the calendar, not by the data) and reads the stored keys of those years
-only, through a static partition filter.
+the stored keys. The stored table is partitioned by year. Spark does not prune partitions
+dynamically for anti-joins, so the merge first takes the batch's distinct years (a list bounded by
+the calendar, not by the data) and reads the stored keys of those years only, through a static
+partition filter.
 """
 
 from __future__ import annotations
@@ -169,10 +169,12 @@ def merge_by_id(
         rows = rows.withColumn(part_name, part_of())
     path = os.path.join(target, "rows")
     try:
-        known = spark.read.schema(stored_schema).parquet(path).select(part_name, "id")
+        stored = spark.read.schema(stored_schema).parquet(path)
         years = [r[0] for r in rows.select(part_name).distinct().collect()]
-        known = known.where(F.col(part_name).isin(years))
-        rows = rows.join(known, [part_name, "id"], "left_anti")
+        known = stored.where(F.col(part_name).isin(years)).select("id")
+        # An id always carries the same year, so joining on the id alone keeps the batch in the
+        # hash partitioning of its deduplication and shuffles only the stored keys.
+        rows = rows.join(known, ["id"], "left_anti")
     except AnalysisException:
         pass
     rows.hint("rebalance", part_name).write.mode("append").partitionBy(part_name).parquet(path)
