@@ -114,6 +114,22 @@ def regional_gdp_price_response(
     )
 
 
+def regional_basket_coverage(prices: DataFrame, categories: DataFrame, regions: DataFrame) -> DataFrame:
+    """Per region and year, the number of known food categories with a price and of their
+    measurements, to show where a regional basket differs from the national one.
+
+    The distinct count runs as a two-stage aggregation on (region, year, category), so the hot
+    category is combined per task before any shuffle.
+    """
+    rows = P.price_rows(prices, categories, national=False)
+    counts = rows.groupBy(REGION, "year").agg(
+        F.count_distinct("category_code").alias("category_count"),
+        F.count(F.lit(1)).alias("row_count"),
+    )
+    named = lookup(counts, regions, REGION, "code", {"name": "region_name"})
+    return named.select(REGION, "region_name", "year", "category_count", "row_count")
+
+
 # ---------------------------------------------------------------- jobs over a folder of tables
 
 
@@ -158,3 +174,8 @@ def regional_gdp_price_response_job(spark: SparkSession, source_dir: str) -> Dat
     t = Tables(spark, source_dir)
     macro = build_macro(t, build_panel(t))
     return regional_gdp_price_response(_annual(t), macro)
+
+
+def regional_basket_coverage_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return regional_basket_coverage(t.prices, t.categories, t.price_regions)

@@ -111,3 +111,14 @@ SELECT c.region_code, c.year,
 FROM base c JOIN base p ON p.region_code = c.region_code AND c.year = p.year + 1
 WHERE c.pg IS NOT NULL AND c.pp IS NOT NULL AND p.pg IS NOT NULL
 """
+
+REGIONAL_BASKET_COVERAGE_SQL = """
+SELECT a.region_code, r.name AS region_name, a.year, a.category_count, a.row_count
+FROM (
+    SELECT p.region_code, CAST(year(p.date_from) AS INTEGER) AS year,
+           count(DISTINCT p.category_code) AS category_count, count(*) AS row_count
+    FROM prices p
+    WHERE p.region_code IS NOT NULL AND p.category_code IN (SELECT code FROM categories)
+    GROUP BY 1, 2
+) a LEFT JOIN price_regions r ON r.code = a.region_code
+"""
