@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import weakref
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,16 +11,15 @@ from pyspark.sql import functions as F
 # by shuffle instead, and adaptive execution may still broadcast it once its real size is known.
 BROADCAST_MAX_ROWS = 1_000_000
 
-_sizes: dict[int, tuple[DataFrame, int]] = {}
+# Counted sizes, kept only while the DataFrame itself is alive.
+_sizes: weakref.WeakKeyDictionary[DataFrame, int] = weakref.WeakKeyDictionary()
 
 
 def row_count(df: DataFrame) -> int:
     """Row count of a code list, counted once per DataFrame object."""
-    hit = _sizes.get(id(df))
-    if hit is None or hit[0] is not df:
-        hit = (df, df.count())
-        _sizes[id(df)] = hit
-    return hit[1]
+    if df not in _sizes:
+        _sizes[df] = df.count()
+    return _sizes[df]
 
 
 def small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, size_of: DataFrame | None = None) -> DataFrame:
