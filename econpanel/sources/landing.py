@@ -164,13 +164,15 @@ def merge_by_id(
     distinct id.
     """
     stored_schema = _with_part(schema, part_name)
-    rows = batch.select(*schema.fieldNames()).dropDuplicates(["id"])
+    delivered = batch.select(*schema.fieldNames())
     if part_of is not None:
-        rows = rows.withColumn(part_name, part_of())
+        delivered = delivered.withColumn(part_name, part_of())
+    rows = delivered.dropDuplicates(["id"])
     path = os.path.join(target, "rows")
     try:
         stored = spark.read.schema(stored_schema).parquet(path)
-        years = [r[0] for r in rows.select(part_name).distinct().collect()]
+        # Years come from the delivered rows: the same set, read without deduplicating first.
+        years = [r[0] for r in delivered.select(part_name).distinct().collect()]
         known = stored.where(F.col(part_name).isin(years)).select("id")
         # An id always carries the same year, so joining on the id alone keeps the batch in the
         # hash partitioning of its deduplication and shuffles only the stored keys.
