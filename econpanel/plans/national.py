@@ -224,8 +224,16 @@ def industry_purchasing_power_endpoints(
 def purchasing_power_change(panel: DataFrame) -> DataFrame:
     """Change in units of each food the national wage buys between the first and last year."""
     ends = P.endpoint_years(panel)
-    rows = P.totals(panel).join(F.broadcast(ends), how="inner")
-    rows = rows.where(F.col("year").isin(F.col("first_year"), F.col("last_year")))
+    # The two endpoint years, each carrying both endpoints: at most two rows, joined by year.
+    marks = ends.select(
+        F.explode(
+            F.array(
+                F.struct(F.col("first_year").alias("year"), "first_year", "last_year"),
+                F.struct(F.col("last_year").alias("year"), "first_year", "last_year"),
+            )
+        ).alias("_e")
+    ).select("_e.*").distinct()
+    rows = P.totals(panel).join(F.broadcast(marks), "year")
     units = P.purchasing_power()
     at_first = F.col("year") == F.col("first_year")
     at_last = F.col("year") == F.col("last_year")

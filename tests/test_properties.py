@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from compare import rows_of_spark
 from econpanel.operators import panels as P
 from econpanel.operators.series import period_growth
-from econpanel.plans import audits, industry, national, regional
+from econpanel.plans import national, regional
 from econpanel.sources.tables import Tables
+from test_against_sql import CASES
 
 
 @pytest.fixture(scope="module")
@@ -61,22 +62,14 @@ def test_rescaling_a_series_leaves_its_growth_unchanged(spark):
     assert g(df) == g(scaled)
 
 
-JOBS = {
-    "wage_price_panel": lambda t: national.build_panel(t),
-    "gdp_response_ratios": lambda t: national.gdp_response_ratios(
-        national.build_panel(t), national.build_macro(t, national.build_panel(t))
-    ),
-    "regional_price_growth": lambda t: regional.regional_price_growth(regional._annual(t)),
-    "industry_wage_growth": lambda t: industry.industry_wage_growth(t.payroll, t.industries),
-    "foreign_key_coverage": lambda t: audits.foreign_key_coverage(t),
-    "profile_prices": lambda t: audits.profile_prices(t.prices),
-}
+BANNED = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 
 
-@pytest.mark.parametrize("name", sorted(JOBS))
-def test_plans_have_no_python_evaluation_or_cartesian_product(odd, name):
-    text = plan_text(JOBS[name](odd))
-    for banned in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_plans_have_no_python_evaluation_or_cartesian_product(spark, data_dir, name):
+    job, _ = CASES[name]
+    text = plan_text(job(spark, os.path.join(data_dir, "odd")))
+    for banned in BANNED:
         assert banned not in text, f"{name} plans {banned}"
 
 
