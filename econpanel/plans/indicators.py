@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from econpanel.functions.numeric import mean_rounded, rr
+from econpanel.functions.numeric import exact, growth_pct, mean_rounded, rr
 from econpanel.operators import panels as P
-from econpanel.operators.lookup import key_set
+from econpanel.operators.lookup import key_set, lookup
+from econpanel.operators.series import with_previous
 from econpanel.plans.national import build_panel, category_price_growth
 from econpanel.sources.tables import Tables
 
@@ -110,6 +111,54 @@ def industry_wage_dispersion(payroll: DataFrame, industries: DataFrame) -> DataF
     )
 
 
+def industry_headcount_growth(payroll: DataFrame, industries: DataFrame) -> DataFrame:
+    """Per industry and year, growth of the annual mean headcount next to growth of the annual
+    mean wage, to see whether wages rose where employment fell.
+
+    The series of an industry holds the years with both a wage and a headcount row; each growth is
+    against the previous year of that series, rounded to 2 places, NULL on a zero or NULL base.
+    The total (NULL code) and unknown codes are series of their own.
+    """
+    wages = P.annual_wages(payroll, industries).select(
+        "year", CODE, "industry_branch_name", "avg_salary"
+    )
+    heads = P.annual_headcount(payroll, industries).select(
+        F.col("year").alias("_year"), F.col(CODE).alias("_code"), "avg_headcount"
+    )
+    # The total's code is NULL, so codes match NULL-safely; both sides are annual aggregates.
+    both = wages.join(
+        heads, (F.col("year") == F.col("_year")) & F.col(CODE).eqNullSafe(F.col("_code"))
+    ).drop("_year", "_code")
+    prev = with_previous(
+        both,
+        [CODE],
+        "year",
+        {"year": "_prev_year", "avg_headcount": "_prev_headcount", "avg_salary": "_prev_salary"},
+    )
+    return prev.where(F.col("_prev_year").isNotNull()).select(
+        CODE,
+        "industry_branch_name",
+        "year",
+        "avg_headcount",
+        growth_pct("avg_headcount", "_prev_headcount").alias("headcount_growth"),
+        "avg_salary",
+        growth_pct("avg_salary", "_prev_salary").alias("salary_growth"),
+    )
+
+
+def quarterly_food_prices(prices: DataFrame, categories: DataFrame) -> DataFrame:
+    """Per food category and calendar quarter of the week's start, the national mean price, so
+    prices line up with the quarterly wage observations without annual averaging."""
+    rows = P.price_rows(prices, categories, national=True).withColumn(
+        "quarter", F.quarter("date_from")
+    )
+    means = rows.groupBy("category_code", "year", "quarter").agg(
+        mean_rounded(exact("value")).alias("avg_price"), F.count(F.lit(1)).alias("value_count")
+    )
+    named = lookup(means, categories, "category_code", "code", {"name": "category_name"}, how="inner")
+    return named.select("category_code", "category_name", "year", "quarter", "avg_price", "value_count")
+
+
 def real_wage_index_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return real_wage_index(build_panel(Tables(spark, source_dir)))
 
@@ -126,3 +175,13 @@ def category_price_volatility_job(spark: SparkSession, source_dir: str) -> DataF
 def industry_wage_dispersion_job(spark: SparkSession, source_dir: str) -> DataFrame:
     t = Tables(spark, source_dir)
     return industry_wage_dispersion(t.payroll, t.industries)
+
+
+def industry_headcount_growth_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return industry_headcount_growth(t.payroll, t.industries)
+
+
+def quarterly_food_prices_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return quarterly_food_prices(t.prices, t.categories)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from econpanel.functions.sqltext import mean_sql, rr_sql
+from econpanel.functions.sqltext import growth_sql, mean_sql, rr_sql
 from econpanel.plans.national_sql import (
     CATEGORY_PRICE_GROWTH_SQL,
     NATIONAL_CTE,
@@ -68,3 +68,33 @@ SELECT year, count(*) AS industry_count, min(avg_salary) AS min_salary, max(avg_
        stddev_pop(CAST(avg_salary AS DOUBLE)) / avg(CAST(avg_salary AS DOUBLE)) AS coefficient_of_variation
 FROM known GROUP BY year
 """
+
+INDUSTRY_HEADCOUNT_GROWTH_SQL = f"""
+WITH {WAGES_CTE}, {HEADS_CTE},
+both_measures AS (
+    SELECT w.year, w.industry_branch_code, w.industry_branch_name, w.avg_salary, h.avg_headcount
+    FROM wages w JOIN heads h
+      ON h.year = w.year AND h.industry_branch_code IS NOT DISTINCT FROM w.industry_branch_code
+),
+l AS (
+    SELECT *, lag(year) OVER s AS py, lag(avg_headcount) OVER s AS ph, lag(avg_salary) OVER s AS ps
+    FROM both_measures
+    WINDOW s AS (PARTITION BY industry_branch_code ORDER BY year)
+)
+SELECT industry_branch_code, industry_branch_name, year, avg_headcount,
+       {growth_sql("avg_headcount", "ph")} AS headcount_growth,
+       avg_salary, {growth_sql("avg_salary", "ps")} AS salary_growth
+FROM l WHERE py IS NOT NULL
+"""
+
+QUARTERLY_FOOD_PRICES_SQL = f"""
+SELECT q.category_code, c.name AS category_name, q.year, q.quarter, q.avg_price, q.value_count
+FROM (
+    SELECT category_code, CAST(year(date_from) AS INTEGER) AS year,
+           CAST(quarter(date_from) AS INTEGER) AS quarter,
+           {mean_sql("value")} AS avg_price, count(*) AS value_count
+    FROM prices
+    WHERE region_code IS NULL AND category_code IN (SELECT code FROM categories)
+    GROUP BY 1, 2, 3
+) q JOIN categories c ON c.code = q.category_code
+"""
