@@ -10,6 +10,10 @@ rounded and named, to a change log tagged with the batch id. The current result
 row of each group in that log. Progress is tracked in a checkpoint folder: after a stop, the
 query resumes at the first unfinished batch, and a batch replayed after a failure writes the
 same rows under the same batch id, so no row is lost or counted twice.
+
+The change log is partitioned by batch id. ``compact_*`` publishes the current result as a
+snapshot; later reads take that snapshot and only the batches after it, so the log's growth does
+not slow them down.
 """
 
 from __future__ import annotations
@@ -25,8 +29,9 @@ from pyspark.sql.types import LongType, StructField, StructType
 from econpanel.functions.numeric import exact, rr
 from econpanel.operators import panels as P
 from econpanel.operators.lookup import lookup
-from econpanel.sources.tables import SCHEMAS
 from econpanel.sources.schema import struct
+from econpanel.sources.store import current_version, publish, read_current
+from econpanel.sources.tables import SCHEMAS
 
 WAGE_KEYS = ("year", "industry_branch_code")
 REGIONAL_KEYS = ("region_code", "year", "category_code")
@@ -51,7 +56,7 @@ def _changelog_writer(path: str, finish):
     def write(batch: DataFrame, batch_id: int) -> None:
         finish(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode(
             "append"
-        ).parquet(path)
+        ).partitionBy("batch_id").parquet(path)
 
     return write
 
@@ -124,22 +129,56 @@ def start_regional_annual_prices(
     return _start(state, finish, result_dir, checkpoint_dir, available_now)
 
 
+def _logged(schema: StructType) -> StructType:
+    return StructType(list(schema.fields) + [StructField("batch_id", LongType())])
+
+
 def current_result(
     spark: SparkSession, result_dir: str, schema: StructType, keys: Sequence[str]
 ) -> DataFrame:
-    """The latest row of every group in a result change log."""
-    logged = StructType(list(schema.fields) + [StructField("batch_id", LongType())])
+    """The latest row of every group: the last compacted snapshot, if any, updated by the changes
+    of later batches.
+
+    The change log is partitioned by batch id, so after a compaction only the newer batches are
+    read.
+    """
+    logged = _logged(schema)
     changes = spark.read.schema(logged).parquet(os.path.join(result_dir, "changes"))
+    compacted_table = os.path.join(result_dir, "compacted")
+    if current_version(spark, compacted_table) is not None:
+        compacted = read_current(spark, compacted_table, logged)
+        upto = compacted.agg(F.max("batch_id")).first()[0]
+        if upto is not None:
+            changes = compacted.unionByName(changes.where(F.col("batch_id") > F.lit(upto)))
     values = [c for c in schema.fieldNames() if c not in keys]
     latest = changes.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
+        F.max_by(F.struct(*values, "batch_id"), F.col("batch_id")).alias("_v")
     )
-    return latest.select(*keys, "_v.*").select(*schema.fieldNames())
+    return latest.select(*keys, "_v.*").select(*logged.fieldNames())
+
+
+def compact_result(
+    spark: SparkSession, result_dir: str, schema: StructType, keys: Sequence[str]
+) -> None:
+    """Publish the current result, with the batch id of each row, as the new compacted snapshot.
+
+    Safe while the stream runs: batches written after the snapshot was read have higher ids and
+    are still read from the change log.
+    """
+    publish(current_result(spark, result_dir, schema, keys), os.path.join(result_dir, "compacted"))
 
 
 def current_annual_wages(spark: SparkSession, result_dir: str) -> DataFrame:
-    return current_result(spark, result_dir, WAGES_RESULT, WAGE_KEYS)
+    return current_result(spark, result_dir, WAGES_RESULT, WAGE_KEYS).drop("batch_id")
 
 
 def current_regional_annual_prices(spark: SparkSession, result_dir: str) -> DataFrame:
-    return current_result(spark, result_dir, REGIONAL_RESULT, REGIONAL_KEYS)
+    return current_result(spark, result_dir, REGIONAL_RESULT, REGIONAL_KEYS).drop("batch_id")
+
+
+def compact_annual_wages(spark: SparkSession, result_dir: str) -> None:
+    compact_result(spark, result_dir, WAGES_RESULT, WAGE_KEYS)
+
+
+def compact_regional_annual_prices(spark: SparkSession, result_dir: str) -> None:
+    compact_result(spark, result_dir, REGIONAL_RESULT, REGIONAL_KEYS)

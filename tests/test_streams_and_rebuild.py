@@ -34,12 +34,16 @@ def test_stream_of_wages_equals_annual_wages_after_a_restart(spark, odd, tmp_pat
     S.start_annual_wages(spark, landing, t.industries, result, checkpoint, files_per_batch=1).awaitTermination()
     first = S.current_annual_wages(spark, result).count()
     assert first > 0
+    S.compact_annual_wages(spark, result)
     deliver(t.payroll, landing, 2, 2)
     # the second run resumes from the checkpoint and reads only the new files
     S.start_annual_wages(spark, landing, t.industries, result, checkpoint, files_per_batch=1).awaitTermination()
+    want = rows_of_spark(P.annual_wages(t.payroll, t.industries))
     got = S.current_annual_wages(spark, result)
     assert got.columns == S.WAGES_RESULT.fieldNames()
-    assert rows_of_spark(got) == rows_of_spark(P.annual_wages(t.payroll, t.industries))
+    assert rows_of_spark(got) == want
+    S.compact_annual_wages(spark, result)
+    assert rows_of_spark(S.current_annual_wages(spark, result)) == want
 
 
 def test_stream_of_prices_equals_regional_annual_prices(spark, odd, tmp_path):
