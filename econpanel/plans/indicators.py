@@ -1,7 +1,9 @@
-"""Derived indicators: real wages, headcount-weighted wages, price volatility, wage dispersion.
+"""Derived indicators: real wages, headcount-weighted wages and headcount growth, price
+volatility, wage dispersion and quarterly food prices.
 
-Each works on the annual tables, which are already reduced to one row per year and series, so
-the only shuffles are those of the annual aggregation itself. The national series is one row per
+All but the quarterly prices work on the annual tables, which are already reduced to one row per
+year and series, so the only shuffles are those of the annual aggregation itself. The quarterly
+prices are one partial aggregation of the national price rows. The national series is one row per
 year; its base-year window runs in one partition by design and holds a few dozen rows.
 """
 
