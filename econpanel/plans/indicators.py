@@ -1,9 +1,9 @@
 """Derived indicators: real wages, headcount-weighted wages and headcount growth, price
-volatility, wage dispersion and quarterly food prices.
+volatility, wage dispersion, and quarterly food prices and their gap to wages.
 
-All but the quarterly prices work on the annual tables, which are already reduced to one row per
+All but the quarterly ones work on the annual tables, which are already reduced to one row per
 year and series, so the only shuffles are those of the annual aggregation itself. The quarterly
-prices are one partial aggregation of the national price rows. The national series is one row per
+ones are partial aggregations of the national price rows and the total wage rows. The national series is one row per
 year; its base-year window runs in one partition by design and holds a few dozen rows.
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from econpanel.functions.numeric import exact, growth_pct, mean_rounded, rr
 from econpanel.operators import panels as P
 from econpanel.operators.lookup import key_set, lookup
-from econpanel.operators.series import with_previous
+from econpanel.operators.series import growth_gap, with_previous
 from econpanel.plans.national import build_panel, category_price_growth
 from econpanel.sources.tables import Tables
 
@@ -161,6 +161,41 @@ def quarterly_food_prices(prices: DataFrame, categories: DataFrame) -> DataFrame
     return named.select("category_code", "category_name", "year", "quarter", "avg_price", "value_count")
 
 
+def quarterly_price_wage_gap(
+    payroll: DataFrame, prices: DataFrame, categories: DataFrame
+) -> DataFrame:
+    """Per quarter, growth of the national food-price mean against growth of the whole-economy
+    wage, and the gap in points: the quarterly counterpart of the annual price-wage gap.
+
+    The price mean is the unweighted mean of the categories' quarterly national prices; the wage
+    is the quarter's mean of the total (NULL industry) wage rows. Quarters with both form one
+    series in calendar order, and each growth is against its previous quarter in that series.
+    """
+    price_means = quarterly_food_prices(prices, categories).groupBy("year", "quarter").agg(
+        mean_rounded("avg_price").alias("avg_price"),
+        F.count("avg_price").alias("category_count"),
+    )
+    wage_rows = payroll.where(
+        (F.col("value_type_code") == P.WAGE_VALUE_TYPE)
+        & (F.col("calculation_code") == P.FTE_CALCULATION)
+        & (F.col("unit_code") == P.WAGE_UNIT_AS_DELIVERED)
+        & F.col(CODE).isNull()
+    )
+    wage_means = wage_rows.groupBy(
+        F.col("payroll_year").alias("year"), F.col("payroll_quarter").alias("quarter")
+    ).agg(mean_rounded(exact("value")).alias("avg_salary"))
+    series = price_means.join(wage_means, ["year", "quarter"])
+    return growth_gap(series, [], ["year", "quarter"], "avg_price", "avg_salary").select(
+        "year",
+        "quarter",
+        "avg_price",
+        "avg_salary",
+        "price_growth_pct",
+        "salary_growth_pct",
+        "diff_growth_pct",
+    )
+
+
 def real_wage_index_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return real_wage_index(build_panel(Tables(spark, source_dir)))
 
@@ -187,3 +222,8 @@ def industry_headcount_growth_job(spark: SparkSession, source_dir: str) -> DataF
 def quarterly_food_prices_job(spark: SparkSession, source_dir: str) -> DataFrame:
     t = Tables(spark, source_dir)
     return quarterly_food_prices(t.prices, t.categories)
+
+
+def quarterly_price_wage_gap_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return quarterly_price_wage_gap(t.payroll, t.prices, t.categories)

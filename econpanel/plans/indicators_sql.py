@@ -98,3 +98,28 @@ FROM (
     GROUP BY 1, 2, 3
 ) q JOIN categories c ON c.code = q.category_code
 """
+
+QUARTERLY_PRICE_WAGE_GAP_SQL = f"""
+WITH qp AS ({QUARTERLY_FOOD_PRICES_SQL}),
+prices_q AS (
+    SELECT year, quarter, {mean_sql("avg_price")} AS avg_price FROM qp GROUP BY year, quarter
+),
+wages_q AS (
+    SELECT payroll_year AS year, payroll_quarter AS quarter, {mean_sql("value")} AS avg_salary
+    FROM payroll
+    WHERE value_type_code = 5958 AND calculation_code = 200 AND unit_code = 200
+      AND industry_branch_code IS NULL
+    GROUP BY 1, 2
+),
+s AS (
+    SELECT p.year, p.quarter, p.avg_price, w.avg_salary,
+           lag(p.avg_price) OVER q AS pp, lag(w.avg_salary) OVER q AS ps
+    FROM prices_q p JOIN wages_q w ON w.year = p.year AND w.quarter = p.quarter
+    WINDOW q AS (ORDER BY p.year, p.quarter)
+)
+SELECT year, quarter, avg_price, avg_salary,
+       {growth_sql("avg_price", "pp")} AS price_growth_pct,
+       {growth_sql("avg_salary", "ps")} AS salary_growth_pct,
+       {rr_sql("(avg_price * ps - avg_salary * pp) * 100", "pp * ps")} AS diff_growth_pct
+FROM s WHERE pp IS NOT NULL AND ps IS NOT NULL
+"""
