@@ -41,7 +41,7 @@ PHONE = re.compile(r"(\+\d{1,3})([ .-]?\(?\d{1,4}\)?(?:[ .-]?\d{2,4}){2,4})(?!\w
 ADDRESS = re.compile(r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?![\w]|\.\d)")
 CARD = re.compile(r"(?<!\w)\d(?:[ -]?\d){12,18}(?!\w)")
 SOCIAL = re.compile(r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])")
-NAME = re.compile(r"(?<!\w)([A-ZА-Я][a-zа-я]+) ([A-ZА-Я][a-zа-яё]+)(?!\w)")
+NAME = re.compile(r"(?<!\w)([A-ZА-Я][a-zа-я]+)(?= ([A-ZА-Я][a-zа-яё]+)(?!\w))")
 
 ENTITIES = ArrayType(StructType([StructField(c, StringType()) for c in ("kind", "code", "surrogate")]))
 
@@ -137,7 +137,7 @@ def find_personal(text: str) -> list[tuple[int, int, str]]:
     found += [(*m.span(), "address") for m in ADDRESS.finditer(text) if max(map(int, m[0].split("."))) < 256]
     found += [(*m.span(), "card") for m in CARD.finditer(text)]
     found += [(*m.span(), "social") for m in SOCIAL.finditer(text)]
-    found += [(*m.span(), "name") for m in NAME.finditer(text) if m[1] in ROW_OF]
+    found += [(m.start(1), m.end(2), "name") for m in NAME.finditer(text) if m[1] in ROW_OF]
     kept: list[tuple[int, int, str]] = []
     for span in sorted(found, key=lambda x: x[0]):
         if not kept or span[0] >= kept[-1][1]:
