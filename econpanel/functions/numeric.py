@@ -59,6 +59,15 @@ def mean_rounded(c: Column | str, scale: int = 2) -> Column:
     return rr(F.sum(c), F.count(c), scale)
 
 
+def measure_mean(c: Column | str, scale: int = 2) -> Column:
+    """``mean_rounded`` of a delivered double measure, which has at most three decimal places.
+
+    Sums whole thousandths, which is exact and much cheaper per row than wide decimals."""
+    c = col_of(c)
+    thousandths = F.sum(F.round(c * 1000).cast("bigint")).cast("decimal(20,0)")
+    return rr(thousandths, F.count(c) * 1000, scale)
+
+
 def growth_pct(value: Column | str, prev: Column | str, scale: int = 2) -> Column:
     """Percentage change ``(value - prev) * 100 / prev``, rounded; NULL on a zero or NULL base."""
     value, prev = col_of(value), col_of(prev)
@@ -72,7 +81,3 @@ def growth_gap_pct(a: Column, pa: Column, b: Column, pb: Column, scale: int = 2)
     input is NULL.
     """
     return rr((a * pb - b * pa) * F.lit(100), pa * pb, scale)
-
-
-def to_double(c: Column | str) -> Column:
-    return col_of(c).cast("double")

@@ -1,31 +1,10 @@
-"""Joins of fact rows to small code lists, broadcast only behind a size check."""
+"""Joins of fact rows to code lists. Spark broadcasts a list if its bytes allow, else it shuffles."""
 
 from __future__ import annotations
 
-import weakref
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest code list, in rows, that is shipped whole to every executor. A list above this joins
-# by shuffle instead, and adaptive execution may still broadcast it once its real size is known.
-BROADCAST_MAX_ROWS = 1_000_000
-
-# Counted sizes, kept only while the DataFrame itself is alive.
-_sizes: weakref.WeakKeyDictionary[DataFrame, int] = weakref.WeakKeyDictionary()
-
-
-def row_count(df: DataFrame) -> int:
-    """Row count of a code list, counted once per DataFrame object."""
-    if df not in _sizes:
-        _sizes[df] = df.count()
-    return _sizes[df]
-
-
-def small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, size_of: DataFrame | None = None) -> DataFrame:
-    """``df`` hinted for broadcast when ``size_of`` (by default ``df``) has at most ``max_rows`` rows."""
-    return F.broadcast(df) if row_count(size_of if size_of is not None else df) <= max_rows else df
-
 
 def lookup(
     fact: DataFrame,
@@ -43,12 +22,10 @@ def lookup(
     side = dim.select(
         F.col(dim_key).alias("_lookup_key"), *[F.col(c).alias(n) for c, n in columns.items()]
     )
-    joined = fact.join(
-        small(side, size_of=dim), fact[fact_key] == F.col("_lookup_key"), how
-    )
+    joined = fact.join(side, fact[fact_key] == F.col("_lookup_key"), how)
     return joined.drop("_lookup_key")
 
 
 def key_set(dim: DataFrame, dim_key: str, alias: str) -> DataFrame:
-    """The distinct keys of a code list under a new name, hinted for broadcast when small."""
-    return small(dim.select(F.col(dim_key).alias(alias)).distinct(), size_of=dim)
+    """The distinct keys of a code list under a new name."""
+    return dim.select(F.col(dim_key).alias(alias)).distinct()

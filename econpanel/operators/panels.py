@@ -14,8 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from econpanel.functions.numeric import exact, mean_rounded, rr
-from econpanel.operators.lookup import lookup, small
+from econpanel.functions.numeric import exact, mean_rounded, measure_mean, rr
+from econpanel.operators.lookup import lookup
 
 # Payroll codes of the wage measure as delivered: mean gross wage (5958), per full-time
 # equivalent (200), with unit code 200.
@@ -62,10 +62,10 @@ def annual_measure(
     ).select(
         F.col("payroll_year").alias("year"),
         "industry_branch_code",
-        exact("value").alias("value"),
+        "value",
     )
     annual = rows.groupBy("year", "industry_branch_code").agg(
-        mean_rounded("value").alias(mean), F.count("value").alias("value_count")
+        measure_mean("value").alias(mean), F.count("value").alias("value_count")
     )
     named = lookup(
         annual, industries, "industry_branch_code", "code", {"name": "industry_branch_name"}
@@ -103,7 +103,7 @@ def price_rows(prices: DataFrame, categories: DataFrame, national: bool | None)
         rows = rows.where(F.col("region_code").isNull())
     elif national is False:
         rows = rows.where(F.col("region_code").isNotNull())
-    known = small(categories.select(F.col("code").alias("category_code")), size_of=categories)
+    known = categories.select(F.col("code").alias("category_code"))
     return rows.join(known, "category_code", "left_semi").withColumn("year", F.year("date_from"))
 
 
@@ -112,7 +112,7 @@ def annual_prices(prices: DataFrame, categories: DataFrame) -> DataFrame:
     annual = (
         price_rows(prices, categories, national=True)
         .groupBy("year", "category_code")
-        .agg(mean_rounded(exact("value")).alias("avg_price"), F.count(F.lit(1)).alias("value_count"))
+        .agg(measure_mean("value").alias("avg_price"), F.count(F.lit(1)).alias("value_count"))
     )
     named = lookup(
         annual,
@@ -140,7 +140,7 @@ def regional_annual_prices(
     annual = (
         price_rows(prices, categories, national=False)
         .groupBy("region_code", "year", "category_code")
-        .agg(mean_rounded(exact("value")).alias("avg_price"), F.count(F.lit(1)).alias("value_count"))
+        .agg(measure_mean("value").alias("avg_price"), F.count(F.lit(1)).alias("value_count"))
     )
     named = lookup(annual, regions, "region_code", "code", {"name": "region_name"})
     return named.select(
@@ -200,7 +200,7 @@ def macro_panel(
     members = countries.where(F.col("continent") == continent).select(
         "country", F.col("iso3").alias("country_code"), "continent"
     )
-    rows = align_periods(economies, panel).join(small(members, size_of=countries), "country")
+    rows = align_periods(economies, panel).join(members, "country")
     return rows.select(
         "year",
         "country",

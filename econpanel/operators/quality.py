@@ -11,7 +11,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from econpanel.functions.numeric import exact, mean_rounded
+from econpanel.functions.numeric import exact, measure_mean
 from econpanel.operators.lookup import key_set
 
 PROFILE_COLUMNS = ("column_name", "row_count", "null_count", "distinct_count", "first_year", "last_year")
@@ -180,10 +180,10 @@ def reconcile_totals(
     means. Row counts include rows with NULL values.
     """
     is_total = F.col(level).isNull()
-    v = exact(value)
+    v = F.col(value)
     return df.groupBy(*keys).agg(
-        mean_rounded(F.when(is_total, v)).alias("total_mean"),
-        mean_rounded(F.when(~is_total, v)).alias("detail_mean"),
+        measure_mean(F.when(is_total, v)).alias("total_mean"),
+        measure_mean(F.when(~is_total, v)).alias("detail_mean"),
         F.count_if(is_total).alias("total_rows"),
         F.count_if(~is_total).alias("detail_rows"),
     ).withColumn("difference", F.col("total_mean") - F.col("detail_mean"))

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from econpanel.functions.numeric import growth_gap_pct, growth_pct, mean_rounded, rr
+from econpanel.functions.numeric import exact, growth_gap_pct, growth_pct, mean_rounded, rr
 
 
 def series_window(keys: Sequence[str], period: str | Sequence[str]):
@@ -233,3 +233,17 @@ def growth_pairs(
         *[g(m).alias(f"g_{m}") for m in measures],
         F.when(adjacent, g(driver, 1)).alias(f"g_{driver}_prior"),
     )
+
+
+def rank_by_value(df: DataFrame, value: str, tie: str, rank: str) -> DataFrame:
+    """Number the rows from the smallest ``value`` (1), NULL last, and by ``tie`` among equal values.
+
+    A row's rank is the number of rows with smaller values plus its place among equal ones, so the
+    only ordered list of all is that of distinct values, which rounding keeps short.
+    """
+    smaller = Window.orderBy(F.col("_value").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+    before = df.groupBy(F.col(value).alias("_value")).agg(F.count(F.lit(1)).alias("_n"))
+    before = before.select("_value", F.coalesce(F.sum("_n").over(smaller), F.lit(0)).alias("_before"))
+    place = F.row_number().over(Window.partitionBy(value).orderBy(tie))
+    ranked = df.withColumn("_place", place).join(before, F.col(value).eqNullSafe(F.col("_value")))
+    return ranked.withColumn(rank, (F.col("_before") + F.col("_place")).cast("int")).select(*df.columns, rank)

@@ -12,25 +12,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from econpanel.functions.numeric import exact, growth_pct, mean_rounded, rr
+from econpanel.functions.numeric import exact, growth_pct, mean_rounded, measure_mean, rr
 from econpanel.operators import panels as P
 from econpanel.operators.lookup import key_set, lookup
 from econpanel.operators.series import growth_gap, with_previous
-from econpanel.plans.national import build_panel, category_price_growth
+from econpanel.plans.national import build_panel, category_price_growth, store_panel
 from econpanel.sources.tables import Tables
 
 CODE = "industry_branch_code"
 
 
+def steady_basket(panel: DataFrame) -> DataFrame:
+    """Panel rows of the categories priced in every panel year, so that no food's entry or exit
+    moves their mean."""
+    years = panel.agg(F.count_distinct("year").alias("_years"))
+    priced = panel.groupBy("category_code").agg(F.count_distinct("year").alias("_years"))
+    return panel.join(priced.join(F.broadcast(years), "_years"), "category_code", "left_semi")
+
+
 def real_wage_index(panel: DataFrame) -> DataFrame:
     """Per panel year: how many average food baskets the whole-economy wage buys, and that as an
     index with the first panel year at 100.
 
-    ``wage_in_baskets`` is the wage over the unweighted mean of national category prices;
+    ``wage_in_baskets`` is the wage over the unweighted mean of national prices of the categories
+    priced in every panel year;
     ``real_wage_index`` is ``100 * (wage_t / price_t) / (wage_0 / price_0)``, computed as one exact
     quotient and rounded once. NULL when a price or the base is NULL or zero.
     """
-    series = P.national_series(panel).select("year", "avg_salary", "avg_price")
+    series = P.national_series(steady_basket(panel)).select("year", "avg_salary", "avg_price")
     from_start = Window.orderBy("year").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     based = series.select(
         "*",
@@ -49,38 +58,45 @@ def real_wage_index(panel: DataFrame) -> DataFrame:
     )
 
 
-def known_industry_wages(payroll: DataFrame, industries: DataFrame) -> DataFrame:
-    """Annual wages of the industries in the code list; the total and unknown codes are left out."""
-    wages = P.annual_wages(payroll, industries).select("year", CODE, "avg_salary")
-    return wages.join(key_set(industries, "code", CODE), CODE, "left_semi")
+def sections(industries: DataFrame) -> DataFrame:
+    """Codes of the industry sections, single letters. Divisions lie within them, so figures over
+    both levels would count people twice."""
+    return key_set(industries, "code", CODE).where(F.length(CODE) == 1)
+
+
+def wages_and_heads(payroll: DataFrame) -> DataFrame:
+    """Annual mean wage and headcount per industry code, in one pass, with the rows behind each."""
+    wage = (F.col("value_type_code") == P.WAGE_VALUE_TYPE) & (F.col("unit_code") == P.WAGE_UNIT_AS_DELIVERED)
+    heads = (F.col("value_type_code") == P.HEADCOUNT_VALUE_TYPE) & (
+        F.col("unit_code") == P.HEADCOUNT_UNIT_AS_DELIVERED
+    )
+    rows = payroll.where((F.col("calculation_code") == P.FTE_CALCULATION) & (wage | heads))
+    return rows.groupBy(F.col("payroll_year").alias("year"), CODE).agg(
+        measure_mean(F.when(wage, F.col("value"))).alias("avg_salary"),
+        measure_mean(F.when(heads, F.col("value"))).alias("avg_headcount"),
+        F.count_if(wage).alias("wage_rows"),
+        F.count_if(heads).alias("headcount_rows"),
+    )
 
 
 def headcount_weighted_wage(payroll: DataFrame, industries: DataFrame) -> DataFrame:
-    """Per year, the industries' annual wages weighted by their annual headcount, against the
+    """Per year, the industry sections' annual wages weighted by their annual headcount, against the
     delivered whole-economy total.
 
-    Industries count when they are in the code list and have both a wage and a headcount in the
+    Sections count when they are in the code list and have both a wage and a headcount in the
     year. ``difference`` is the weighted wage minus the total; NULL without a total row.
     """
-    heads = P.annual_headcount(payroll, industries).select("year", CODE, "avg_headcount")
-    detail = known_industry_wages(payroll, industries).join(heads, ["year", CODE]).where(
-        F.col("avg_salary").isNotNull() & F.col("avg_headcount").isNotNull()
+    known = sections(industries).select(F.col(CODE).alias("_section"))
+    rows = wages_and_heads(payroll).join(known, F.col(CODE) == F.col("_section"), "left")
+    counts = F.col("_section").isNotNull() & F.col("avg_salary").isNotNull() & F.col("avg_headcount").isNotNull()
+    wage_sum = F.sum(F.when(counts, F.col("avg_salary") * F.col("avg_headcount")))
+    years = rows.groupBy("year").agg(
+        F.count_if(counts).alias("industry_count"),
+        rr(wage_sum, F.sum(F.when(counts, F.col("avg_headcount")))).alias("weighted_salary"),
+        F.max(F.when(F.col(CODE).isNull(), F.col("avg_salary"))).alias("total_salary"),
     )
-    weighted = detail.groupBy("year").agg(
-        F.count(F.lit(1)).alias("industry_count"),
-        rr(F.sum(F.col("avg_salary") * F.col("avg_headcount")), F.sum("avg_headcount")).alias(
-            "weighted_salary"
-        ),
-    )
-    total = P.annual_wages(payroll, industries).where(F.col(CODE).isNull()).select(
-        "year", F.col("avg_salary").alias("total_salary")
-    )
-    return weighted.join(total, "year", "left").select(
-        "year",
-        "industry_count",
-        "weighted_salary",
-        "total_salary",
-        (F.col("weighted_salary") - F.col("total_salary")).alias("difference"),
+    return years.where("industry_count > 0").withColumn(
+        "difference", F.col("weighted_salary") - F.col("total_salary")
     )
 
 
@@ -99,10 +115,11 @@ def category_price_volatility(panel: DataFrame) -> DataFrame:
 
 
 def industry_wage_dispersion(payroll: DataFrame, industries: DataFrame) -> DataFrame:
-    """Per year, the spread of annual mean wages across the known industries: lowest, highest,
+    """Per year, the spread of annual mean wages across the known industry sections: lowest, highest,
     their ratio (2 places) and the coefficient of variation (population standard deviation over
     the mean)."""
-    wages = known_industry_wages(payroll, industries).where(F.col("avg_salary").isNotNull())
+    wages = P.annual_wages(payroll, industries).where(F.col("avg_salary").isNotNull())
+    wages = wages.join(sections(industries), CODE, "left_semi")
     salary = F.col("avg_salary").cast("double")
     return wages.groupBy("year").agg(
         F.count(F.lit(1)).alias("industry_count"),
@@ -121,16 +138,8 @@ def industry_headcount_growth(payroll: DataFrame, industries: DataFrame) -> Data
     against the previous year of that series, rounded to 2 places, NULL on a zero or NULL base.
     The total (NULL code) and unknown codes are series of their own.
     """
-    wages = P.annual_wages(payroll, industries).select(
-        "year", CODE, "industry_branch_name", "avg_salary"
-    )
-    heads = P.annual_headcount(payroll, industries).select(
-        F.col("year").alias("_year"), F.col(CODE).alias("_code"), "avg_headcount"
-    )
-    # The total's code is NULL, so codes match NULL-safely; both sides are annual aggregates.
-    both = wages.join(
-        heads, (F.col("year") == F.col("_year")) & F.col(CODE).eqNullSafe(F.col("_code"))
-    ).drop("_year", "_code")
+    both = wages_and_heads(payroll).where("wage_rows > 0 and headcount_rows > 0")
+    both = lookup(both, industries, CODE, "code", {"name": "industry_branch_name"})
     prev = with_previous(
         both,
         [CODE],
@@ -155,7 +164,7 @@ def quarterly_food_prices(prices: DataFrame, categories: DataFrame) -> DataFrame
         "quarter", F.quarter("date_from")
     )
     means = rows.groupBy("category_code", "year", "quarter").agg(
-        mean_rounded(exact("value")).alias("avg_price"), F.count(F.lit(1)).alias("value_count")
+        measure_mean("value").alias("avg_price"), F.count(F.lit(1)).alias("value_count")
     )
     named = lookup(means, categories, "category_code", "code", {"name": "category_name"}, how="inner")
     return named.select("category_code", "category_name", "year", "quarter", "avg_price", "value_count")
@@ -183,7 +192,7 @@ def quarterly_price_wage_gap(
     )
     wage_means = wage_rows.groupBy(
         F.col("payroll_year").alias("year"), F.col("payroll_quarter").alias("quarter")
-    ).agg(mean_rounded(exact("value")).alias("avg_salary"))
+    ).agg(measure_mean("value").alias("avg_salary"))
     series = price_means.join(wage_means, ["year", "quarter"])
     return growth_gap(series, [], ["year", "quarter"], "avg_price", "avg_salary").select(
         "year",
@@ -197,7 +206,7 @@ def quarterly_price_wage_gap(
 
 
 def real_wage_index_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return real_wage_index(build_panel(Tables(spark, source_dir)))
+    return real_wage_index(store_panel(spark, source_dir))
 
 
 def headcount_weighted_wage_job(spark: SparkSession, source_dir: str) -> DataFrame:

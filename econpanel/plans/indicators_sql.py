@@ -11,7 +11,14 @@ from econpanel.plans.national_sql import (
 )
 
 REAL_WAGE_INDEX_SQL = f"""
-WITH {PANEL_CTE}, {NATIONAL_CTE},
+WITH {PANEL_CTE},
+steady AS (
+    SELECT * FROM panel WHERE category_code IN (
+        SELECT category_code FROM panel GROUP BY category_code
+        HAVING count(DISTINCT year) = (SELECT count(DISTINCT year) FROM panel)
+    )
+),
+{NATIONAL_CTE.replace("FROM panel", "FROM steady")},
 based AS (
     SELECT year, avg_salary, avg_price,
            first_value(avg_salary) OVER (ORDER BY year) AS s0,
@@ -36,7 +43,7 @@ WITH {WAGES_CTE}, {HEADS_CTE},
 detail AS (
     SELECT w.year, w.avg_salary, h.avg_headcount
     FROM wages w JOIN heads h ON h.year = w.year AND h.industry_branch_code = w.industry_branch_code
-    WHERE w.industry_branch_code IN (SELECT code FROM industries)
+    WHERE w.industry_branch_code IN (SELECT code FROM industries WHERE length(code) = 1)
       AND w.avg_salary IS NOT NULL AND h.avg_headcount IS NOT NULL
 ),
 weighted AS (
@@ -61,7 +68,7 @@ INDUSTRY_WAGE_DISPERSION_SQL = f"""
 WITH {WAGES_CTE},
 known AS (
     SELECT year, avg_salary FROM wages
-    WHERE industry_branch_code IN (SELECT code FROM industries) AND avg_salary IS NOT NULL
+    WHERE industry_branch_code IN (SELECT code FROM industries WHERE length(code) = 1) AND avg_salary IS NOT NULL
 )
 SELECT year, count(*) AS industry_count, min(avg_salary) AS min_salary, max(avg_salary) AS max_salary,
        {rr_sql("max(avg_salary)", "min(avg_salary)")} AS max_to_min_ratio,

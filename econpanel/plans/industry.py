@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from econpanel.functions.numeric import exact, mean_rounded, rr
+from econpanel.functions.numeric import growth_pct, measure_mean, rr
 from econpanel.operators import panels as P
 from econpanel.operators.lookup import lookup
 from econpanel.operators.series import (
@@ -19,9 +19,9 @@ from econpanel.operators.series import (
     mean_growth,
     period_change,
     period_growth,
-    series_window,
+    rank_by_value,
 )
-from econpanel.plans.national import HOME_COUNTRY, build_macro, build_panel
+from econpanel.plans.national import HOME_COUNTRY, build_macro, store_panel
 from econpanel.sources.tables import Tables
 
 CODE = "industry_branch_code"
@@ -52,14 +52,10 @@ def industry_wage_growth(payroll: DataFrame, industries: DataFrame) -> DataFrame
 
 
 def industry_wage_growth_ranking(payroll: DataFrame, industries: DataFrame) -> DataFrame:
-    """Each industry's mean wage growth, ranked from slowest (1) to fastest; total excluded.
-
-    The ranking window holds one row per industry code.
-    """
+    """Each industry's mean wage growth, ranked from slowest (1) to fastest; total excluded."""
     growth = industry_wage_growth(payroll, industries).where(F.col(CODE).isNotNull())
     means = mean_growth(growth, [CODE], "wage_growth_pct", "avg_wage_growth", "rate_count")
-    order = [F.col("avg_wage_growth").asc_nulls_last(), F.col(CODE).asc()]
-    return means.withColumn("growth_rank", F.row_number().over(series_window([], order)))
+    return rank_by_value(means, "avg_wage_growth", CODE, "growth_rank")
 
 
 def industry_decline_by_code(payroll: DataFrame, industries: DataFrame) -> DataFrame:
@@ -83,7 +79,7 @@ def quarterly_wage_growth(payroll: DataFrame) -> DataFrame:
         & (F.col("unit_code") == P.WAGE_UNIT_AS_DELIVERED)
     )
     quarters = rows.groupBy(CODE, "payroll_year", "payroll_quarter").agg(
-        mean_rounded(exact("value")).alias("avg_salary")
+        measure_mean("value").alias("avg_salary")
     )
     return period_growth(
         quarters,
@@ -102,10 +98,10 @@ def fte_vs_physical_wages(payroll: DataFrame) -> DataFrame:
         (F.col("value_type_code") == P.WAGE_VALUE_TYPE)
         & (F.col("unit_code") == P.WAGE_UNIT_AS_DELIVERED)
         & calc.isin(P.FTE_CALCULATION, PHYSICAL_CALCULATION)
-    ).select(F.col("payroll_year").alias("year"), CODE, calc, exact("value").alias("value"))
+    ).select(F.col("payroll_year").alias("year"), CODE, calc, "value")
     means = rows.groupBy("year", CODE).agg(
-        mean_rounded(F.when(calc == P.FTE_CALCULATION, F.col("value"))).alias("fte_wage"),
-        mean_rounded(F.when(calc == PHYSICAL_CALCULATION, F.col("value"))).alias("physical_wage"),
+        measure_mean(F.when(calc == P.FTE_CALCULATION, F.col("value"))).alias("fte_wage"),
+        measure_mean(F.when(calc == PHYSICAL_CALCULATION, F.col("value"))).alias("physical_wage"),
     )
     return means.withColumn("fte_to_physical", rr("fte_wage", "physical_wage", 4))
 
@@ -171,11 +167,10 @@ def fte_vs_physical_wages_job(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def industry_price_wage_gap_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return industry_price_wage_gap(build_panel(Tables(spark, source_dir)))
+    return industry_price_wage_gap(store_panel(spark, source_dir))
 
 
 def industry_gdp_response_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    t = Tables(spark, source_dir)
-    panel = build_panel(t)
-    return industry_gdp_response(panel, build_macro(t, panel))
+    panel = store_panel(spark, source_dir)
+    return industry_gdp_response(panel, build_macro(Tables(spark, source_dir), panel))
 

@@ -15,7 +15,6 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from econpanel.functions.bands import BANDS, response_band
 from econpanel.functions.numeric import exact, rr
@@ -478,11 +477,21 @@ def _panel_job(question):
     return job
 
 
+def _stored_panel_job(question):
+    """For questions that read the panel more than once: the facts are read once, to store it."""
+
+    def job(spark: SparkSession, source_dir: str) -> DataFrame:
+        return question(store_panel(spark, source_dir))
+
+    job.__name__ = f"{question.__name__}_job"
+    job.__doc__ = f"Build and store the panel, then run ``{question.__name__}`` on it."
+    return job
+
+
 def _macro_job(question):
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
-        t = Tables(spark, source_dir)
-        panel = build_panel(t)
-        return question(panel, build_macro(t, panel))
+        panel = store_panel(spark, source_dir)
+        return question(panel, build_macro(Tables(spark, source_dir), panel))
 
     job.__name__ = f"{question.__name__}_job"
     job.__doc__ = f"Build the panel and macro table from ``source_dir`` and run ``{question.__name__}``."
@@ -490,10 +499,10 @@ def _macro_job(question):
 
 
 wage_decline_by_industry_job = _panel_job(wage_decline_by_industry)
-purchasing_power_endpoints_job = _panel_job(purchasing_power_endpoints)
+purchasing_power_endpoints_job = _stored_panel_job(purchasing_power_endpoints)
 panel_purchasing_power_job = _panel_job(panel_purchasing_power)
-industry_purchasing_power_endpoints_job = _panel_job(industry_purchasing_power_endpoints)
-purchasing_power_change_job = _panel_job(purchasing_power_change)
+industry_purchasing_power_endpoints_job = _stored_panel_job(industry_purchasing_power_endpoints)
+purchasing_power_change_job = _stored_panel_job(purchasing_power_change)
 category_price_growth_job = _panel_job(category_price_growth)
 category_growth_ranking_job = _panel_job(category_growth_ranking)
 slowest_rising_category_job = _panel_job(slowest_rising_category)
@@ -551,7 +560,7 @@ def research_question_suite(panel: DataFrame, macro: DataFrame) -> DataFrame:
             answer.select(
                 F.lit(number).alias("question"),
                 F.lit(text).alias("question_text"),
-                F.to_json(F.struct(*answer.columns)).alias("answer"),
+                F.to_json(F.struct(*answer.columns), {"ignoreNullFields": "false"}).alias("answer"),
             )
         )
     out = parts[0]

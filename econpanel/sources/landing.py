@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from econpanel.operators.lookup import key_set
-from econpanel.sources.store import publish, read_current
+from econpanel.sources.store import missing_path, publish, read_current
 from econpanel.sources.tables import SCHEMAS
 
 CLEAN = "clean"
@@ -171,14 +171,17 @@ def merge_by_id(
     path = os.path.join(target, "rows")
     try:
         stored = spark.read.schema(stored_schema).parquet(path)
+    except AnalysisException as error:
+        if not missing_path(error):
+            raise
+        stored = None
+    if stored is not None:
         # Years come from the delivered rows: the same set, read without deduplicating first.
         years = [r[0] for r in delivered.select(part_name).distinct().collect()]
         known = stored.where(F.col(part_name).isin(years)).select("id")
         # An id always carries the same year, so joining on the id alone keeps the batch in the
         # hash partitioning of its deduplication and shuffles only the stored keys.
         rows = rows.join(known, ["id"], "left_anti")
-    except AnalysisException:
-        pass
     rows.hint("rebalance", part_name).write.mode("append").partitionBy(part_name).parquet(path)
 
 

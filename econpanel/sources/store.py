@@ -16,8 +16,8 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import tempfile
-import time
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -41,7 +41,7 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
-    if not spark.sparkContext.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; name a folder that every executor can reach"
         )
@@ -56,13 +56,17 @@ def store_root(spark: SparkSession, source_dir: str) -> str:
     Results from different inputs never share a folder, so building one never replaces another's
     tables while a reader still plans against them.
     """
-    digest = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
+    # A path with a scheme, such as s3a://, names one folder from any working directory.
+    place = source_dir.rstrip("/") if re.match(r"[A-Za-z][\w+.-]*:/", source_dir) else os.path.abspath(source_dir)
+    digest = hashlib.sha1(place.encode()).hexdigest()[:12]
     return os.path.join(shared_dir(spark), _STORE_SUBDIR, digest)
 
 
-def new_version() -> str:
-    """A version name that sorts after every earlier one."""
-    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+def new_version(spark: SparkSession, table: str) -> str:
+    """A version name that sorts after every committed one, whatever any clock says."""
+    latest = current_version(spark, table)
+    number = int(latest.split("-")[0]) + 1 if latest else 1
+    return f"{number:020d}-{uuid.uuid4().hex[:8]}"
 
 
 def snapshot_path(table: str, version: str) -> str:
@@ -100,17 +104,24 @@ def publish(
 ) -> str:
     """Replace the table's contents wholly with ``df``: write a snapshot, then commit it."""
     spark = df.sparkSession
-    version = new_version()
+    version = new_version(spark, table)
     write_snapshot(df, table, version, partition_by)
     commit(spark, table, version)
     return version
 
 
+def missing_path(error: AnalysisException) -> bool:
+    """Whether a read failed only because nothing was ever written there."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 def current_version(spark: SparkSession, table: str) -> str | None:
     """Latest committed version of a table, or None when nothing was ever committed."""
     try:
         commits = spark.read.schema(_COMMIT_SCHEMA).parquet(os.path.join(table, _COMMITS))
-    except AnalysisException:
+    except AnalysisException as error:
+        if not missing_path(error):
+            raise
         return None
     row = commits.agg(F.max("version").alias("v")).first()
     return row["v"] if row else None

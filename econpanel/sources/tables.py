@@ -44,17 +44,6 @@ SCHEMAS: dict[str, StructType] = {
     ),
 }
 
-# Code lists and dimensions: small lookup tables whose keys must be unique.
-DIMENSIONS = (
-    "industries",
-    "categories",
-    "price_regions",
-    "payroll_value_types",
-    "payroll_units",
-    "payroll_calculations",
-    "countries",
-)
-
 
 def table_path(source_dir: str, name: str) -> str:
     """Location of one delivered table: a Parquet file or folder named after the table."""

@@ -12,7 +12,7 @@ query resumes at the first unfinished batch, and a batch replayed after a failur
 same rows under the same batch id, so no row is lost or counted twice.
 
 The change log is partitioned by batch id. ``compact_*`` publishes the current result as a
-snapshot; later reads take that snapshot and only the batches after it, so the log's growth does
+snapshot; later reads take that snapshot and only the batches from its newest on, so the log's growth does
 not slow them down.
 """
 
@@ -139,8 +139,8 @@ def current_result(
     """The latest row of every group: the last compacted snapshot, if any, updated by the changes
     of later batches.
 
-    The change log is partitioned by batch id, so after a compaction only the newer batches are
-    read.
+    The change log is partitioned by batch id, so after a compaction only its newest batch and later ones
+    are read.
     """
     logged = _logged(schema)
     changes = spark.read.schema(logged).parquet(os.path.join(result_dir, "changes"))
@@ -149,7 +149,7 @@ def current_result(
         compacted = read_current(spark, compacted_table, logged)
         upto = compacted.agg(F.max("batch_id")).first()[0]
         if upto is not None:
-            changes = compacted.unionByName(changes.where(F.col("batch_id") > F.lit(upto)))
+            changes = compacted.unionByName(changes.where(F.col("batch_id") >= F.lit(upto)))
     values = [c for c in schema.fieldNames() if c not in keys]
     latest = changes.groupBy(*keys).agg(
         F.max_by(F.struct(*values, "batch_id"), F.col("batch_id")).alias("_v")
@@ -162,8 +162,8 @@ def compact_result(
 ) -> None:
     """Publish the current result, with the batch id of each row, as the new compacted snapshot.
 
-    Safe while the stream runs: batches written after the snapshot was read have higher ids and
-    are still read from the change log.
+    Safe while the stream runs: the newest batch of the snapshot may have been only partly visible,
+    so it is read again from the change log, with all later ones. Rows read twice are identical.
     """
     publish(current_result(spark, result_dir, schema, keys), os.path.join(result_dir, "compacted"))
 

@@ -13,7 +13,7 @@ from econpanel.operators import panels as P
 from econpanel.operators.series import period_growth
 from econpanel.plans import national, regional
 from econpanel.sources.tables import Tables
-from test_against_sql import CASES
+from test_against_sql import CASES, OTHERS
 
 
 @pytest.fixture(scope="module")
@@ -65,9 +65,9 @@ def test_rescaling_a_series_leaves_its_growth_unchanged(spark):
 BANNED = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 
 
-@pytest.mark.parametrize("name", sorted(CASES))
+@pytest.mark.parametrize("name", sorted([*CASES, *OTHERS]))
 def test_plans_have_no_python_evaluation_or_cartesian_product(spark, data_dir, name):
-    job, _ = CASES[name]
+    job = OTHERS[name] if name in OTHERS else CASES[name][0]
     text = plan_text(job(spark, os.path.join(data_dir, "odd")))
     for banned in BANNED:
         assert banned not in text, f"{name} plans {banned}"

@@ -64,7 +64,7 @@ def test_rebuild_replaces_an_older_and_a_half_written_panel(spark, odd, tmp_path
     panel = build_panel(Tables(spark, odd))
     older = panel.unionByName(panel.withColumn("year", F.col("year") - F.lit(40)))
     publish(older, target, partition_by=("year",))
-    write_snapshot(panel.where(F.col("year") % 2 == 0), target, new_version(), ("year",))
+    write_snapshot(panel.where(F.col("year") % 2 == 0), target, new_version(spark, target), ("year",))
 
     want = rows_of_spark(panel.select(*PANEL_SCHEMA.fieldNames()))
     first = store_panel(spark, odd, target)
