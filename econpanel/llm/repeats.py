@@ -4,8 +4,9 @@ A phrase is a window of consecutive words. Documents are dealt into blocks of ab
 each block reports every phrase once, at its first place in the block. Reports meet by an anchor, the
 smallest hash of the short runs in the phrase: equal phrases have equal anchors, and neighbouring
 phrases mostly share one, so they travel in one row. Of equal phrases, those of later documents are
-confirmed as repeats. Each block then compiles its repeats into Aho-Corasick automata, whose letters
-are words, and streams its documents through them to locate every occurrence.
+confirmed as repeats. Each block then compiles the anchoring runs of its repeats into Aho-Corasick
+automata, whose letters are words, and streams its documents through them to locate every occurrence;
+around each, the whole phrases are compared.
 
 A passage that many documents share is reported once per block, and no document is ever compared
 with a phrase that its block does not hold, so the work grows with the corpus and not with its square.
@@ -24,9 +25,9 @@ from pyspark.sql import functions as F
 
 from econpanel.llm.words import SPACED, Words, cut, hashes, mix, text_bytes, whole_windows, windows
 
-#: Text per block; with at most AUTOMATON_PHRASES per automaton it bounds a task's memory.
+#: Text per block; with at most AUTOMATON_RUNS runs per automaton it bounds a task's memory.
 BLOCK_BYTES = 2 << 20
-AUTOMATON_PHRASES = 50_000
+AUTOMATON_RUNS = 100_000
 #: Words of the short runs whose smallest hash is a phrase's anchor.
 ANCHOR_WORDS = 8
 #: Bytes of a phrase's code beside its anchor; together they hold 104 bits.
@@ -136,22 +137,28 @@ def remove_repeats(docs: DataFrame, phrase_words: int = 20) -> DataFrame:
         first, earlier = first[wanted], earlier[wanted]
         letters = np.unique(codes, return_inverse=True)[1] % LETTERS + FIRST_LETTER
         stream = letters.astype("<u4").tobytes().decode("utf-32-le")
-        edges = np.zeros(len(codes) + 1, np.int64)
-        at_start = np.full(len(codes), -1)
-        at_start[starts] = np.arange(len(starts))
-        for shard in range(0, len(first), AUTOMATON_PHRASES):
-            automaton = ahocorasick.Automaton()
-            part = first[shard : shard + AUTOMATON_PHRASES]
-            for k, start in enumerate(starts[part].tolist()):
-                automaton.add_word(stream[start : start + phrase_words], k)
+        short = min(ANCHOR_WORDS, phrase_words)
+        reach = phrase_words - short
+        one_each = first[np.unique(anchors[first], return_index=True)[1]]
+        places = starts[one_each][:, None] + np.arange(reach + 1)
+        anchored = windows(codes, short)[places] == anchors[one_each][:, None]
+        runs = starts[one_each] + anchored.argmax(1)
+        near = np.zeros(len(codes) + 1, np.int64)
+        for shard in range(0, len(runs), AUTOMATON_RUNS):
+            automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+            for start in runs[shard : shard + AUTOMATON_RUNS].tolist():
+                automaton.add_word(stream[start : start + short])
             automaton.make_automaton()
-            found = np.array(list(automaton.iter(stream)), np.int64).reshape(-1, 2)
-            place = at_start[found[:, 0] - phrase_words + 1]
-            phrase = part[found[:, 1]]
-            same = (place >= 0) & (keys[place] == keys[phrase])
-            gone = same & ((place != phrase) | earlier[shard + found[:, 1]])
-            edges += np.bincount(starts[place[gone]], minlength=len(edges))
-            edges -= np.bincount(starts[place[gone]] + phrase_words, minlength=len(edges))
+            found = np.fromiter((end for end, _ in automaton.iter(stream)), np.int64) - short + 1
+            near += np.bincount(np.maximum(found - reach, 0), minlength=len(near))
+            near -= np.bincount(found + 1, minlength=len(near))
+        located = np.flatnonzero(np.cumsum(near)[starts] > 0)
+        order = np.argsort(keys[first])
+        match = np.searchsorted(keys[first][order], keys[located])
+        match = order[np.minimum(match, len(first) - 1)] if len(first) else match
+        same = keys[first[match]] == keys[located] if len(first) else np.zeros(0, bool)
+        gone = starts[located[same][(located[same] != first[match[same]]) | earlier[match[same]]]]
+        edges = np.bincount(gone, minlength=len(codes) + 1) - np.bincount(gone + phrase_words, minlength=len(codes) + 1)
         removed = np.cumsum(edges)[:-1] > 0
         rows = []
         for k, text in enumerate(texts.to_pylist()):
