@@ -133,12 +133,12 @@ def connect(links: DataFrame) -> DataFrame:
     Alternates two steps that hang every id under the smallest of its neighbours, first among larger
     and then among smaller ones, until nothing changes. Every round is written to the checkpoint
     folder, so a lost executor costs at most one round."""
-    edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct()
+    edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct().checkpoint()
     before = None
     while True:
         both = edges.union(edges.select("b", "a")).toDF("u", "v")
         lowest = both.groupBy("u").agg(F.min("v").alias("low")).select("u", F.least("u", "low").alias("low"))
-        large = both.join(lowest, "u").where("v > u").select(F.col("v").alias("a"), F.col("low").alias("b")).distinct()
+        large = both.join(lowest, "u").where("v > u").select(F.col("v").alias("a"), F.col("low").alias("b"))
         lowest = large.groupBy("a").agg(F.min("b").alias("low"))
         small = large.join(lowest, "a")
         edges = (
