@@ -36,7 +36,8 @@ GIVEN_NAMES = (
 )
 ROW_OF = {name: row for row in GIVEN_NAMES for name in row}
 
-EMAIL = re.compile(r"[\w.+-]+@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}")
+#: Also takes words that are no address, without group 1, so that a long one is read once.
+EMAIL = re.compile(r"[\w.+-]+(@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,})?")
 PHONE = re.compile(r"(\+\d{1,3})([ .-]?\(?\d{1,4}\)?(?:[ .-]?\d{2,4}){2,4})(?!\w)")
 ADDRESS = re.compile(r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?![\w]|\.\d)")
 CARD = re.compile(r"(?<!\w)\d(?:[ -]?\d){12,18}(?!\w)")
@@ -50,6 +51,8 @@ class KeyedOrder:
     """A secret order of the numbers below any size, made of Feistel rounds."""
 
     ROUNDS = 6
+    #: Longer texts are replaced piece by piece, since the cost of a piece grows with its square.
+    PIECE = 1000
 
     def __init__(self, key: bytes) -> None:
         self.key = key
@@ -80,6 +83,8 @@ class KeyedOrder:
 
     def text(self, value: str) -> str:
         """The next text of the same form: each character stays in its class, others stay as they are."""
+        if len(value) > self.PIECE:
+            return "".join(self.text(value[k : k + self.PIECE]) for k in range(0, len(value), self.PIECE))
         x, size = 0, 1
         for c in value:
             if c in CLASS_OF:
@@ -131,7 +136,7 @@ def find_personal(text: str) -> list[tuple[int, int, str]]:
     """Personal data of a text as (start, end, kind), in order and without overlaps; the first kind wins."""
     found: list[tuple[int, int, str]] = []
     if "@" in text:
-        found += [(*m.span(), "email") for m in EMAIL.finditer(text)]
+        found += [(*m.span(), "email") for m in EMAIL.finditer(text) if m[1]]
     if "+" in text:
         found += [(*m.span(), "phone") for m in PHONE.finditer(text)]
     found += [(*m.span(), "address") for m in ADDRESS.finditer(text) if max(map(int, m[0].split("."))) < 256]
