@@ -127,15 +127,22 @@ def _candidates(texts: DataFrame) -> DataFrame:
     )
 
 
+def _hang_under_roots(edges: DataFrame) -> bool:
+    """Whether every id on the larger side `a` has one link, and none on the smaller side `b`."""
+    ends = edges.select("a", F.lit(1).alias("up")).union(edges.select("b", F.lit(0)))
+    return ends.groupBy("a").agg(F.sum("up").alias("ups"), F.min("up").alias("low")).where(
+        "ups > 1 or (ups = 1 and low = 0)"
+    ).isEmpty()
+
+
 def connect(links: DataFrame) -> DataFrame:
     """The smallest id that each id of `links` (a, b) reaches, as (id, root); roots are left out.
 
     Alternates two steps that hang every id under the smallest of its neighbours, first among larger
-    and then among smaller ones, until nothing changes. Every round is written to the checkpoint
-    folder, so a lost executor costs at most one round."""
+    and then among smaller ones, until every id hangs under its root alone. Every round is written to
+    the checkpoint folder, so a lost executor costs at most one round."""
     edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct().checkpoint()
-    before = None
-    while True:
+    while not _hang_under_roots(edges):
         both = edges.union(edges.select("b", "a")).toDF("u", "v")
         lowest = both.groupBy("u").agg(F.min("v").alias("low")).select("u", F.least("u", "low").alias("low"))
         large = both.join(lowest, "u").where("v > u").select(F.col("v").alias("a"), F.col("low").alias("b")).distinct()
@@ -148,10 +155,7 @@ def connect(links: DataFrame) -> DataFrame:
             .distinct()
             .checkpoint()
         )
-        now = edges.agg(F.count("a"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
-            return edges.toDF("id", "root")
-        before = now
+    return edges.toDF("id", "root")
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
