@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from econpanel.functions.numeric import exact, measure_mean
 from econpanel.operators.lookup import key_set
 
-PROFILE_COLUMNS = ("column_name", "row_count", "null_count", "distinct_count", "first_year", "last_year")
+# HLL sketch size: 2**14 buckets give a relative standard error of about 0.8%.
+SKETCH_LG_K = 14
 
 
 def _unpivot_profile(
@@ -53,23 +54,22 @@ def profile_table(
     df: DataFrame,
     columns: Sequence[str],
     period: Column,
-    sketch_lg_k: int | None = None,
+    sketched: Sequence[str] = (),
 ) -> DataFrame:
     """Per column: rows, NULLs and distinct non-NULL values, with the table's first and last period.
 
     One aggregate computes every column's counts in the same scan. Exact distinct counts of
-    several columns are planned by Spark as one expanded aggregation; with ``sketch_lg_k`` they
-    become HLL sketches of ``2**sketch_lg_k`` buckets, built per task and merged, so no value is
-    shuffled.
+    several columns are planned by Spark as one expanded aggregation. Those of the ``sketched``
+    columns are estimates from HLL sketches, built per task and merged, so no value is shuffled.
     """
     aggs: list[Column] = [F.count(F.lit(1)).alias("_rows")]
     for i, c in enumerate(columns):
         aggs.append(F.count_if(F.col(c).isNull()).alias(f"_nulls_{i}"))
-        if sketch_lg_k is None:
-            aggs.append(F.count_distinct(F.col(c)).alias(f"_distinct_{i}"))
+        if c in sketched:
+            distinct = F.hll_sketch_estimate(F.hll_sketch_agg(sketchable(df, c), SKETCH_LG_K))
         else:
-            estimate = F.hll_sketch_estimate(F.hll_sketch_agg(sketchable(df, c), sketch_lg_k))
-            aggs.append(estimate.alias(f"_distinct_{i}"))
+            distinct = F.count_distinct(F.col(c))
+        aggs.append(distinct.alias(f"_distinct_{i}"))
     aggs += [F.min(period).alias("_first"), F.max(period).alias("_last")]
     return _unpivot_profile(df.agg(*aggs), columns)
 

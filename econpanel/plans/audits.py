@@ -44,10 +44,10 @@ ALLOWED_UNIT_PAIRS = ((5958, 80403), (316, 200))
 # The delivered unit codes are swapped against the code lists; repairing exchanges them.
 UNIT_SWAP = {200: 80403, 80403: 200}
 
+# Price columns without a fixed set of values, whose distinct counts may be estimated.
+OPEN_PRICE_COLUMNS = ("id", "value")
 # Distinct counts whose estimate falls below this are recounted exactly.
 EXACT_BELOW = 2000
-# HLL sketch size: 2**14 buckets give a relative standard error of about 0.8%.
-SKETCH_LG_K = 14
 
 
 def profile_prices(prices: DataFrame) -> DataFrame:
@@ -63,34 +63,21 @@ def profile_economies(economies: DataFrame) -> DataFrame:
 
 
 def profile_prices_approx(prices: DataFrame) -> DataFrame:
-    """Price profile with HLL-sketched distinct counts, exact where the count is small.
+    """Price profile with estimated distinct counts of ids and values, exact where they are few.
 
-    One pass sketches every column with about 0.8% relative standard error, so a 5% miss is a
-    six-sigma event. Columns estimated below ``EXACT_BELOW`` distinct values are then counted
-    exactly in a second pass over just those columns; their partial aggregates stay small.
+    One pass counts codes and dates exactly and sketches ids and values with about 0.8% relative
+    standard error, so a 5% miss is a six-sigma event. An estimate below ``EXACT_BELOW`` is replaced
+    by an exact count in a second pass over just that column.
     """
-    sketched = profile_table(prices, PRICE_COLUMNS, F.year("date_from"), sketch_lg_k=SKETCH_LG_K)
+    sketched = profile_table(prices, PRICE_COLUMNS, F.year("date_from"), sketched=OPEN_PRICE_COLUMNS)
     # One row per profiled column: the aggregate is collected once and reused as it is.
-    profile = sketched.collect()
-    approx = prices.sparkSession.createDataFrame(profile, sketched.schema)
-    small = [r["column_name"] for r in profile if r["distinct_count"] < EXACT_BELOW]
-    if not small:
-        return approx
-    exact = prices.agg(
-        *[F.count_distinct(F.col(c)).alias(c) for c in small]
-    ).select(
-        F.explode(
-            F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("n")) for c in small])
-        ).alias("_e")
-    ).select("_e.column_name", F.col("_e.n").alias("_exact"))
-    return approx.join(F.broadcast(exact), "column_name", "left").select(
-        "column_name",
-        "row_count",
-        "null_count",
-        F.coalesce("_exact", "distinct_count").alias("distinct_count"),
-        "first_year",
-        "last_year",
-    )
+    profile = {r["column_name"]: r.asDict() for r in sketched.collect()}
+    few = [c for c in OPEN_PRICE_COLUMNS if profile[c]["distinct_count"] < EXACT_BELOW]
+    if few:
+        counts = prices.agg(*[F.count_distinct(F.col(c)).alias(c) for c in few]).first()
+        for c in few:
+            profile[c]["distinct_count"] = counts[c]
+    return prices.sparkSession.createDataFrame(list(profile.values()), sketched.schema)
 
 
 def payroll_code_pair_audit(payroll: DataFrame) -> DataFrame:

@@ -28,6 +28,7 @@ from econpanel.operators.series import (
     period_growth,
     series_window,
 )
+from econpanel.plans.report import report_order
 from econpanel.sources.store import publish, read_current, store_root
 from econpanel.sources.tables import Tables
 from econpanel.sources.schema import struct
@@ -552,12 +553,15 @@ QUESTIONS = (
 
 
 def research_question_suite(panel: DataFrame, macro: DataFrame) -> DataFrame:
-    """The five answers in order, one output row per answer row, each row as JSON text."""
+    """The five answers in order, one output row per answer row, each row as JSON text.
+
+    Each answer keeps its published order, since neither the projection nor the union moves rows.
+    """
     parts = []
     for number, text, question in QUESTIONS:
         answer = question(panel, macro) if number == 5 else question(panel)
         parts.append(
-            answer.select(
+            report_order(question.__name__, answer).select(
                 F.lit(number).alias("question"),
                 F.lit(text).alias("question_text"),
                 F.to_json(F.struct(*answer.columns), {"ignoreNullFields": "false"}).alias("answer"),

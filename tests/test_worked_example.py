@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from decimal import Decimal as D
 
 import pytest
@@ -133,3 +134,22 @@ def test_comovement_summary_has_four_rows_without_years(example):
     got = N.comovement_summary(empty).collect()
     assert len(got) == 4
     assert all(tuple(r)[1:] == (0, 0, 0, 0, 0) for r in got)
+
+
+def test_question_suite_gives_all_five_answers_in_published_order(example):
+    _, panel, macro = example
+    named = panel.replace({"Bread": N.BREAD_NAME, "Milk": N.MILK_NAME}, subset=["category_name"])
+    answers = {}
+    for r in N.research_question_suite(named.repartition(4), macro).collect():
+        answers.setdefault(r["question"], []).append(json.loads(r["answer"]))
+    assert list(answers) == [1, 2, 3, 4, 5]
+    declines = ("industry_branch_name", "years_with_salary_decline", "first_decline_year", "last_decline_year")
+    assert [tuple(a[c] for c in declines) for a in answers[1]] == [("Farming", 2, 2007, 2009), ("Mining", 0, None, None)]
+    assert [(a["category_name"], a["year"], a["purchasable_units"]) for a in answers[2]] == [
+        (N.BREAD_NAME, 2006, 1218), (N.BREAD_NAME, 2009, 1050), (N.MILK_NAME, 2006, 1393), (N.MILK_NAME, 2009, 1615),
+    ]
+    assert [(a["category_code"], a["avg_yoy_growth"]) for a in answers[3]] == [(2, -0.21)]
+    assert [(a["year"], a["diff_growth_pct"]) for a in answers[4]] == [(2007, 2.23), (2008, 160.61), (2009, 3.51)]
+    assert [tuple(a[c] for c in ("year", *N.RATIO_COLUMNS)) for a in answers[5]] == [
+        (2008, None, None, 0.36, 29.27), (2009, 0.37, -0.29, -689.9, 544.06),
+    ]
