@@ -4,7 +4,9 @@ Every document gets a signature of minimum hashes over its word shingles. The fo
 signatures in several orders, each starting at another place of the signature, and takes neighbours
 with a long common prefix as candidates. How deep two documents are compared follows from the order
 itself: in crowded regions neighbours share long prefixes, elsewhere short ones, so every region
-yields a few candidates per document and no bucket ever holds all pairs of a group.
+yields a few candidates per document and no bucket ever holds all pairs of a group. In regions with
+more documents than that, each is also compared with the region's leader, the text with most copies:
+versions of one text are often nearer to their original than to each other.
 
 Candidates are confirmed on the full sets of shingles. Documents with equal sets are one text to the
 search, and pairs that would join documents already linked are not compared.
@@ -71,13 +73,17 @@ def _sketches(docs: DataFrame, size: int) -> DataFrame:
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of near rows of a sorted partition that share MIN_DEPTH values, and, with a null partner,
-    the rows at its ends, whose neighbours may lie in the next partition."""
+    """Pairs of near rows of a sorted partition that share MIN_DEPTH values, pairs of rows and the leader
+    among those before them that share these values, and, with a null partner, the rows at the
+    partition's ends, whose neighbours may lie in the next one."""
     before: pa.Table | None = None
     n_seen = 0
 
     def ends(rows: pa.Table) -> pa.RecordBatch:
-        kept = rows.select(["tree", "key", "id", "n"]).append_column("partner", pa.nulls(len(rows), pa.int64()))
+        return paired(rows, pa.nulls(len(rows), pa.int64()))
+
+    def paired(rows: pa.Table, partners: pa.Array) -> pa.RecordBatch:
+        kept = rows.select(["tree", "key", "id", "n", "copies"]).append_column("partner", partners)
         return kept.combine_chunks().to_batches()[0]
 
     for batch in batches:
@@ -90,16 +96,29 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         old = len(before) if before is not None else 0
         rows = pa.concat_tables([before, rows]) if before is not None else rows
         keys = np.frombuffer(b"".join(rows["key"].to_pylist()), ">u4").reshape(len(rows), MAX_DEPTH)[:, :MIN_DEPTH]
-        tree, ids, n = (rows[c].to_numpy() for c in ("tree", "id", "n"))
+        tree, ids, n, copies = (rows[c].to_numpy() for c in ("tree", "id", "n", "copies"))
+
+        def similar_size(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+            return 100 * np.minimum(a, b) >= 80 * np.maximum(a, b)
+
         for step in range(1, NEIGHBOURS + 1):
             near = (keys[step:] == keys[:-step]).all(1) & (tree[step:] == tree[:-step])
-            near &= 100 * np.minimum(n[step:], n[:-step]) >= 80 * np.maximum(n[step:], n[:-step])
+            near &= similar_size(n[step:], n[:-step])
             at = np.flatnonzero(near)
             at = at[at + step >= old]
             if len(at):
-                found = rows.take(at).select(["tree", "key", "id", "n"])
-                yield found.append_column("partner", pa.array(ids[at + step])).combine_chunks().to_batches()[0]
-        before = rows.slice(max(0, len(rows) - NEIGHBOURS))
+                yield paired(rows.take(at), pa.array(ids[at + step]))
+        same_region = (keys[1:] == keys[:-1]).all(1) & (tree[1:] == tree[:-1])
+        region = np.concatenate([[0], np.cumsum(~same_region)])
+        ranked = np.lexsort((-ids, copies))
+        leader = ranked[np.maximum.accumulate(region * len(rows) + np.argsort(ranked)) % len(rows)]
+        at = np.flatnonzero(same_region) + 1
+        at = at[(at >= old) & (at - leader[at - 1] > NEIGHBOURS)]
+        at = at[similar_size(n[at], n[leader[at - 1]])]
+        if len(at):
+            yield paired(rows.take(at), pa.array(ids[leader[at - 1]]))
+        last = np.arange(max(0, len(rows) - NEIGHBOURS), len(rows))
+        before = rows.take(np.union1d(leader[-1:], last))
     if before is not None:
         yield ends(before)
 
@@ -111,15 +130,17 @@ def _candidates(texts: DataFrame) -> DataFrame:
         F.struct(F.lit(t).alias("tree"), F.substring(doubled, 4 * MIN_DEPTH * t + 1, 4 * MAX_DEPTH).alias("key"))
         for t in range(ORDERS)
     ]
-    forest = texts.select(F.inline(F.array(*orders)), F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"))
-    schema = "tree int, key binary, id long, n long, partner long"
+    forest = texts.select(
+        F.inline(F.array(*orders)), F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "copies"
+    )
+    schema = "tree int, key binary, id long, n long, copies long, partner long"
     near = (
         forest.repartitionByRange("tree", "key", "id")
         .sortWithinPartitions("tree", "key", "id")
         .mapInArrow(_neighbours, schema)
         .checkpoint()
     )
-    edges = near.where("partner is null").select("tree", "key", "id", "n").distinct()
+    edges = near.where("partner is null").select("tree", "key", "id", "n", "copies").distinct()
     across = edges.repartitionByRange(1, "tree").sortWithinPartitions("tree", "key", "id").mapInArrow(_neighbours, schema)
     pairs = near.unionByName(across).where("partner is not null and partner != id")
     return pairs.groupBy(F.least("id", "partner").alias("a"), F.greatest("id", "partner").alias("b")).agg(
@@ -178,7 +199,8 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int
     of their union in common. component_id is the smallest doc_id that links reach, and `kept` is
     true for that document. Texts with fewer words have one shingle, all of their words; null texts
     and texts without words have none and stay alone. `docs` holds doc_id and text; other columns
-    are not used, and repeated rows are returned as often as they come.
+    are not used, and repeated rows are returned as often as they come. Documents with a null doc_id
+    are linked with equal sets alone.
 
     The forest finds a pair at the limit of 80 percent in one order with a probability of a third
     and misses it in all 24 orders once in fifteen thousand times; closer pairs are missed less.
@@ -186,9 +208,9 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int
     sketches = _sketches(docs, shingle_words).checkpoint()
     filled = sketches.where("n_shingles > 0")
     texts = filled.groupBy("set_code", "n_shingles").agg(
-        F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature")
+        F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature"), F.count("*").alias("copies")
     )
-    candidates = _candidates(texts).checkpoint()
+    candidates = _candidates(texts.where("doc_id is not null")).checkpoint()
     ids = candidates.select("a").union(candidates.select("b")).distinct().toDF("_id")
 
     def to_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
