@@ -74,7 +74,7 @@ def _sketches(docs: DataFrame, size: int) -> DataFrame:
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs of near rows of a sorted partition that share MIN_DEPTH values, pairs of rows and the leader
-    among those before them that share these values, and, with a null partner, the rows at the
+    of the rows at hand that share these values, and, with a null partner, the rows at the
     partition's ends, whose neighbours may lie in the next one."""
     before: pa.Table | None = None
     n_seen = 0
@@ -112,11 +112,12 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         region = np.concatenate([[0], np.cumsum(~same_region)])
         ranked = np.lexsort((-ids, copies))
         leader = ranked[np.maximum.accumulate(region * len(rows) + np.argsort(ranked)) % len(rows)]
-        at = np.flatnonzero(same_region) + 1
-        at = at[(at >= old) & (at - leader[at - 1] > NEIGHBOURS)]
-        at = at[similar_size(n[at], n[leader[at - 1]])]
+        head = leader[np.searchsorted(region, region, "right") - 1]
+        places = np.arange(len(rows))
+        far = (np.abs(places - head) > NEIGHBOURS) & (np.maximum(places, head) >= old)
+        at = np.flatnonzero(far & similar_size(n, n[head]))
         if len(at):
-            yield paired(rows.take(at), pa.array(ids[leader[at - 1]]))
+            yield paired(rows.take(at), pa.array(ids[head[at]]))
         last = np.arange(max(0, len(rows) - NEIGHBOURS), len(rows))
         before = rows.take(np.union1d(leader[-1:], last))
     if before is not None:
