@@ -5,7 +5,7 @@ signatures in several orders, each starting at another place of the signature, a
 with a long common prefix as candidates. How deep two documents are compared follows from the order
 itself: in crowded regions neighbours share long prefixes, elsewhere short ones, so every region
 yields a few candidates per document and no bucket ever holds all pairs of a group. In regions with
-more documents than that, each is also compared with the region's leader, the text with most copies:
+more documents than that, each is also compared with the leader of the whole region, the text with most copies:
 versions of one text are often nearer to their original than to each other.
 
 Candidates are confirmed on the full sets of shingles. Documents with equal sets are one text to the
@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from econpanel.llm.words import LOWER, SPACED, chunks, cut, hashes, mix, text_bytes, windows
@@ -28,6 +28,8 @@ ORDERS = 24
 MIN_DEPTH, MAX_DEPTH = 5, 9
 #: Documents after each one in an order that are looked at.
 NEIGHBOURS = 2
+#: Parts in which the rows of a region are compared with its leader.
+REGION_PARTS = 256
 SIGNATURE = ORDERS * MIN_DEPTH
 MULTIPLIERS = mix(np.arange(SIGNATURE)) | np.uint64(1)
 
@@ -73,59 +75,68 @@ def _sketches(docs: DataFrame, size: int) -> DataFrame:
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of near rows of a sorted partition that share MIN_DEPTH values, pairs of rows and the leader
-    of the rows at hand that share these values, and, with a null partner, the rows at the
-    partition's ends, whose neighbours may lie in the next one."""
+    """Pairs of near rows of a sorted partition that share MIN_DEPTH values. With a null partner, also
+    the rows of regions that reach beyond the neighbours, and, marked as `edge`, the rows at the
+    partition's ends, whose region may go on in the next one."""
+    reach = NEIGHBOURS + 1
     before: pa.Table | None = None
     n_seen = 0
 
-    def ends(rows: pa.Table) -> pa.RecordBatch:
-        return paired(rows, pa.nulls(len(rows), pa.int64()))
-
-    def paired(rows: pa.Table, partners: pa.Array) -> pa.RecordBatch:
+    def paired(rows: pa.Table, partners: pa.Array, edge: bool = False) -> pa.RecordBatch:
         kept = rows.select(["tree", "key", "id", "n", "copies"]).append_column("partner", partners)
+        kept = kept.append_column("edge", pa.array([edge] * len(rows), pa.bool_()))
         return kept.combine_chunks().to_batches()[0]
 
+    def alone(rows: pa.Table, edge: bool) -> pa.RecordBatch:
+        return paired(rows, pa.nulls(len(rows), pa.int64()), edge)
+
     for batch in batches:
         rows = pa.Table.from_batches([batch])
         if not len(rows):
             continue
-        if n_seen < NEIGHBOURS:
-            yield ends(rows.slice(0, NEIGHBOURS - n_seen))
+        if n_seen < reach:
+            yield alone(rows.slice(0, reach - n_seen), True)
         n_seen += len(rows)
         old = len(before) if before is not None else 0
         rows = pa.concat_tables([before, rows]) if before is not None else rows
         keys = np.frombuffer(b"".join(rows["key"].to_pylist()), ">u4").reshape(len(rows), MAX_DEPTH)[:, :MIN_DEPTH]
-        tree, ids, n, copies = (rows[c].to_numpy() for c in ("tree", "id", "n", "copies"))
-
-        def similar_size(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-            return 100 * np.minimum(a, b) >= 80 * np.maximum(a, b)
-
+        tree, ids, n = (rows[c].to_numpy() for c in ("tree", "id", "n"))
         for step in range(1, NEIGHBOURS + 1):
             near = (keys[step:] == keys[:-step]).all(1) & (tree[step:] == tree[:-step])
-            near &= similar_size(n[step:], n[:-step])
+            near &= 100 * np.minimum(n[step:], n[:-step]) >= 80 * np.maximum(n[step:], n[:-step])
             at = np.flatnonzero(near)
             at = at[at + step >= old]
             if len(at):
                 yield paired(rows.take(at), pa.array(ids[at + step]))
-        same_region = (keys[1:] == keys[:-1]).all(1) & (tree[1:] == tree[:-1])
-        region = np.concatenate([[0], np.cumsum(~same_region)])
-        ranked = np.lexsort((-ids, copies))
-        leader = ranked[np.maximum.accumulate(region * len(rows) + np.argsort(ranked)) % len(rows)]
-        head = leader[np.searchsorted(region, region, "right") - 1]
-        places = np.arange(len(rows))
-        far = (np.abs(places - head) > NEIGHBOURS) & (np.maximum(places, head) >= old)
-        at = np.flatnonzero(far & similar_size(n, n[head]))
-        if len(at):
-            yield paired(rows.take(at), pa.array(ids[head[at]]))
-        last = np.arange(max(0, len(rows) - NEIGHBOURS), len(rows))
-        before = rows.take(np.union1d(leader[-1:], last))
+        far = np.flatnonzero((keys[reach:] == keys[:-reach]).all(1) & (tree[reach:] == tree[:-reach]))
+        crowded = np.unique(far[:, None] + np.arange(reach + 1))
+        if len(crowded):
+            yield alone(rows.take(crowded), False)
+        before = rows.slice(max(0, len(rows) - reach))
     if before is not None:
-        yield ends(before)
+        yield alone(before, True)
+
+
+def _with_leaders(rows: DataFrame) -> DataFrame:
+    """Each row of a region paired with the region's leader, the text with most copies and then the
+    smallest id. Regions are dealt out in parts, so that no task holds a whole one."""
+    region = F.substring("key", 1, 4 * MIN_DEPTH)
+    members = rows.select(
+        "tree", region.alias("region"), F.pmod(F.xxhash64("id"), F.lit(REGION_PARTS)).alias("part"), "id", "n", "copies"
+    )
+    rank = F.struct("copies", (-F.col("id")).alias("first"), "n")
+    parts = members.groupBy("tree", "region", "part").agg(F.max(rank).alias("leader"))
+    leaders = parts.withColumn("leader", F.max("leader").over(Window.partitionBy("tree", "region")))
+    return (
+        members.join(leaders, ["tree", "region", "part"])
+        .where(100 * F.least("n", "leader.n") >= 80 * F.greatest("n", "leader.n"))
+        .select("tree", "id", (-F.col("leader.first")).alias("partner"))
+    )
 
 
 def _candidates(texts: DataFrame) -> DataFrame:
-    """Pairs a < b of documents that are neighbours in some order, with the number of such orders."""
+    """Pairs a < b of documents that are neighbours in some order, or of which one leads the other's
+    region, with the number of such orders."""
     doubled = F.concat("signature", "signature")
     orders = [
         F.struct(F.lit(t).alias("tree"), F.substring(doubled, 4 * MIN_DEPTH * t + 1, 4 * MAX_DEPTH).alias("key"))
@@ -134,16 +145,17 @@ def _candidates(texts: DataFrame) -> DataFrame:
     forest = texts.select(
         F.inline(F.array(*orders)), F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "copies"
     )
-    schema = "tree int, key binary, id long, n long, copies long, partner long"
+    schema = "tree int, key binary, id long, n long, copies long, partner long, edge boolean"
     near = (
         forest.repartitionByRange("tree", "key", "id")
         .sortWithinPartitions("tree", "key", "id")
         .mapInArrow(_neighbours, schema)
         .checkpoint()
     )
-    edges = near.where("partner is null").select("tree", "key", "id", "n", "copies").distinct()
+    edges = near.where("edge").select("tree", "key", "id", "n", "copies").distinct()
     across = edges.repartitionByRange(1, "tree").sortWithinPartitions("tree", "key", "id").mapInArrow(_neighbours, schema)
-    pairs = near.unionByName(across).where("partner is not null and partner != id")
+    neighbours = near.unionByName(across).where("partner is not null").select("tree", "id", "partner")
+    pairs = neighbours.union(_with_leaders(near.where("partner is null"))).where("partner != id")
     return pairs.groupBy(F.least("id", "partner").alias("a"), F.greatest("id", "partner").alias("b")).agg(
         F.count_distinct("tree").alias("votes")
     )
