@@ -1,7 +1,7 @@
 """Turn a folder of raw documents into a training corpus, stage by stage.
 
 Each stage takes what the one before it kept and returns documents with the same columns; the last
-returns them in training order. Every stage is written before the next one starts, so a lost
+adds their training position, by which the corpus is sorted. Every stage is written before the next one starts, so a lost
 executor never costs more than the stage at work.
 """
 
@@ -46,9 +46,11 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Repeat and leave out documents until the sources have their target weights, in training order."""
+    """Repeat and leave out documents until the sources have their target weights, in training order.
+
+    `training_position` keeps the order, which files do not."""
     sized = docs.withColumn("size", count_words(F.col("text")))
-    return training_order(plan_mixture(sized)).select(docs.columns)
+    return training_order(plan_mixture(sized)).select(*docs.drop("training_position").columns, "training_position")
 
 
 STAGES = [
@@ -61,10 +63,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents; each is kept in the shared checkpoint folder."""
+    """Apply all stages to the folder's documents; each is kept in the shared checkpoint folder.
+
+    Returns the documents sorted by `training_position`, from 0 to 1."""
     folder = f"{shared_dir(spark)}/corpus-{uuid.uuid4().hex}"
     docs = read(spark, source_dir, "documents")
     for name, stage in STAGES:
         stage(spark, docs, source_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
-    return docs
+    return docs.orderBy("training_position", "doc_id")

@@ -116,11 +116,10 @@ def plan_mixture(
 
 
 def training_order(mixture: DataFrame) -> DataFrame:
-    """A row per taken copy of a planned mixture, in training order, without the plan's columns."""
-    copies = mixture.withColumn("_position", F.explode("positions"))
-    return copies.orderBy("_position", "doc_id").drop(
-        "_position", "positions", "size", "source_size", "target", "taken"
-    )
+    """A row per taken copy of a planned mixture with its training_position, in training order, without
+    the plan's columns."""
+    copies = mixture.withColumn("training_position", F.explode("positions"))
+    return copies.orderBy("training_position", "doc_id").drop("positions", "size", "source_size", "target", "taken")
 
 
 def mixture_by_document(docs: DataFrame) -> DataFrame:

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import hashlib
 
+import corpus_pipeline
 from econpanel.llm.chat import conversation_digests, format_conversations
-from econpanel.llm.mixing import plan_mixture, training_order
+from econpanel.llm.mixing import count_words, plan_mixture, training_order
 
 TURNS = "conv_id long, turn long, role string, text string, segments string"
 
@@ -60,3 +61,13 @@ def test_a_rising_weight_moves_a_source_to_the_end(spark):
     plan = plan_mixture(docs, weights=(1, 1), share=1.0, ramps=(-1.0, 1.0))
     ordered = [r.source for r in training_order(plan).collect()]
     assert ordered[:100].count("a") > 60 and ordered[-100:].count("b") > 60
+
+
+def test_the_corpus_keeps_its_training_order_when_rows_are_dealt_out_anew(spark, tmp_path, monkeypatch):
+    docs = spark.createDataFrame([(i, "abc"[i % 3], "word " * (1 + i % 40)) for i in range(600)], "doc_id long, source string, text string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-1:])
+    corpus = corpus_pipeline.run(spark, str(tmp_path))
+    want = [r.doc_id for r in training_order(plan_mixture(docs.withColumn("size", count_words(docs.text)))).collect()]
+    assert [r.doc_id for r in corpus.collect()] == want
+    assert [r.doc_id for r in corpus.repartition(5).orderBy("training_position", "doc_id").collect()] == want
