@@ -14,6 +14,7 @@ from econpanel.llm.near_duplicates import group_near_duplicates
 from econpanel.llm.quality import score_quality
 from econpanel.llm.repeats import repeat_digests
 from econpanel.llm.secrets import secret_spans
+from econpanel.llm.similarity_join import group_similar
 from econpanel.llm.surrogates import replace_personal
 from econpanel.llm.toxicity import score_toxicity
 
@@ -77,6 +78,11 @@ def near_duplicates_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return group_near_duplicates(read(spark, source_dir, "documents"), shingle_words=2)
 
 
+def similar_documents_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of documents that share most of their five-word runs, with every link between them."""
+    return group_similar(read(spark, source_dir, "documents"))
+
+
 def surrogates_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document with personal data replaced, and what was replaced.
 

@@ -131,9 +131,12 @@ def repair_conversations(turns: DataFrame, conversations: DataFrame | None = Non
     so it has to fit in one.
     """
     turn = F.struct(F.col("turn"), F.coalesce("role", F.lit(" ")).alias("role"), F.coalesce("text", F.lit(" ")).alias("text"))
-    span = F.max("turn") - F.min("turn") + 1 - F.count_distinct("turn")
-    grouped = turns.groupBy("conv_id").agg(
-        F.coalesce(span, F.lit(0)).cast("long").alias("gaps"), F.sort_array(F.collect_list(turn)).alias("turns")
+    numbers = F.filter("turns.turn", lambda t: t.isNotNull())
+    span = F.array_max(numbers) - F.array_min(numbers) + 1
+    grouped = (
+        turns.groupBy("conv_id")
+        .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+        .withColumn("gaps", F.coalesce(span - F.size(F.array_distinct(numbers)), F.lit(0)).cast("long"))
     )
     if conversations is not None:
         ids = conversations.select(F.col("conv_id").alias("_id")).distinct()
