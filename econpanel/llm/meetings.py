@@ -102,12 +102,19 @@ def points(docs: DataFrame, size: int, percent: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(place, schema)
 
 
-def meeting_places(texts: DataFrame) -> DataFrame:
-    """The shingles at which two documents or more meet: shingle, id, and `rest`, how many of the
+def meeting_places(texts: DataFrame, percent: int) -> DataFrame:
+    """The shingles at which documents meet that may link: shingle, id, and `rest`, how many of the
     document's shingles come from there on in the order."""
-    shown = texts.select(F.col("doc_id").alias("id"), "n_shingles", F.posexplode("leading").alias("at", "shingle"))
-    shared = shown.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1").select("shingle")
-    return shown.join(shared, "shingle").select("shingle", "id", (F.col("n_shingles") - F.col("at")).alias("rest"))
+    n = F.col("n_shingles").cast("int").alias("n")
+    shown = texts.select(F.col("doc_id").alias("id"), n, F.posexplode("leading").alias("at", "shingle"))
+    shown = shown.select("shingle", "id", "n", (F.col("n") - F.col("at")).alias("rest"))
+    shared = shown.groupBy("shingle").count().where("count > 1").select("shingle")
+    met = shown.join(shared, "shingle").checkpoint()
+    # Most places have two visitors, whose sizes and orders tell at once that they have too little in common.
+    both = F.sum(F.col("n").cast("long"))
+    able = met.groupBy("shingle").agg(F.count("*").alias("visitors"), F.min("rest").alias("most"), both.alias("both"))
+    able = able.where(f"visitors > 2 or {100 + percent} * most >= {percent} * both").select("shingle")
+    return met.join(able, "shingle").select("shingle", "id", "rest")
 
 
 def sets_of(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
@@ -120,7 +127,7 @@ def sets_of(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(found, pa.list_(pa.int64()))], ["id", "shingles"])
 
     wanted = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(ids, "id", "left_semi")
-    return wanted.mapInArrow(to_sets, "id long, shingles array<long>").dropDuplicates(["id"])
+    return wanted.mapInArrow(to_sets, "id long, shingles array<long>")
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

@@ -180,15 +180,21 @@ def _all_others(places: DataFrame) -> DataFrame:
     return held.union(asking).drop("main", "parts", "asked_parts")
 
 
-def link_all(places: DataFrame, texts: DataFrame, sets: DataFrame, percent: int, roots: DataFrame | None = None) -> DataFrame:
+def link_all(
+    docs: DataFrame, places: DataFrame, texts: DataFrame, size: int, percent: int, roots: DataFrame | None = None
+) -> DataFrame:
     """The smallest id that each document reaches by links, as (id, root); roots are left out.
 
-    `places` are the documents' meeting places, `texts` has their n and counts by id, and `sets` their
-    sets. `roots` are groups found before. The rounds end when no two documents of different groups are
-    left that may link."""
+    `places` are the documents' meeting places, and `texts` has their n and counts by id. `roots` are
+    groups found before. The rounds end when no two documents of different groups are left that may link."""
+
+    def links(pairs: DataFrame) -> DataFrame:
+        ids = pairs.select("a").union(pairs.select("b")).distinct().toDF("id")
+        return confirmed(pairs, sets_of(docs, ids, size).checkpoint(), percent)
+
     if roots is None:
         dealt = _first_look(places.withColumn("root", F.col("id")))
-        roots = connect(confirmed(search_trees(dealt.join(texts, "id"), NEAREST, percent).checkpoint(), sets, percent))
+        roots = connect(links(search_trees(dealt.join(texts, "id"), NEAREST, percent).checkpoint()))
     nearest = DEEPER
     while True:
         grouped = places.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
@@ -196,7 +202,7 @@ def link_all(places: DataFrame, texts: DataFrame, sets: DataFrame, percent: int,
         if pairs.isEmpty():
             return roots
         finished = pairs.where("more").isEmpty()
-        roots = connect(confirmed(pairs, sets, percent).union(roots.select("id", "root")))
+        roots = connect(links(pairs).union(roots.select("id", "root")))
         if finished:
             return roots
         nearest *= DEEPER
@@ -214,8 +220,7 @@ def group_similar(docs: DataFrame, shingle_words: int = 5, percent: int = 80) ->
     sketches = points(docs, shingle_words, percent).checkpoint()
     texts = texts_of(sketches, "counts", "leading")
     named = texts.where("doc_id is not null")
-    places = meeting_places(named).checkpoint()
+    places = meeting_places(named, percent).checkpoint()
     met = places.select("id").distinct()
-    by_id = named.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "counts").join(met, "id", "left_semi").checkpoint()
-    sets = sets_of(docs, met, shingle_words).checkpoint()
-    return component_of_each(sketches, texts, link_all(places, by_id, sets, percent))
+    by_id = named.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "counts").join(met, "id", "left_semi")
+    return component_of_each(sketches, texts, link_all(docs, places, by_id.checkpoint(), shingle_words, percent))
