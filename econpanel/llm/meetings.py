@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from econpanel.llm.words import LOWER, SPACED, chunks, cut, hashes, mix, text_bytes, windows
 
-#: Groups into which shingles are hashed; a document's numbers of shingles in them are its point.
+#: Groups into which shingles are hashed; a document's numbers of shingles in them are its point. Each
+#: coordinate is a byte, and what does not fit in is added up as the point's `excess`.
 GROUPS = 64
 #: Shingles that come last in the order: those met this often at least, and no more than the driver holds.
 COMMON_FROM, MAX_COMMON = 8, 1_000_000
@@ -72,7 +73,7 @@ def common_shingles(docs: DataFrame, size: int, percent: int) -> np.ndarray:
 
 
 def points(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Per document n_shingles, set_code, its point `counts`, and `leading`, the shingles at which it
+    """Per document n_shingles, set_code, its point as `counts` and `excess`, and `leading`, the shingles at which it
     meets others, rare ones first."""
     known = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, size, percent))
 
@@ -85,20 +86,23 @@ def points(docs: DataFrame, size: int, percent: int) -> DataFrame:
                     late = common[np.searchsorted(common, s)] == s
                     leading = np.concatenate([s[~late], s[late]])[: n_leading(len(s), percent)]
                     counts = np.bincount((s >> np.uint64(58)).astype(np.int64), minlength=GROUPS)
-                    rows.append((len(s), set_code(s), counts.astype("<i4").tobytes(), leading.view(np.int64)))
-                n, codes, counts, leading = zip(*rows, strict=True)
+                    held = np.minimum(counts, 255)
+                    excess = int((counts - held).sum())
+                    rows.append((len(s), set_code(s), held.astype(np.uint8).tobytes(), excess, leading.view(np.int64)))
+                n, codes, counts, excess, leading = zip(*rows, strict=True)
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column("doc_id"),
                         pa.array(n, pa.int64()),
                         pa.array(codes, pa.binary()),
                         pa.array(counts, pa.binary()),
+                        pa.array(excess, pa.int64()),
                         pa.array(leading, pa.list_(pa.int64())),
                     ],
-                    ["doc_id", "n_shingles", "set_code", "counts", "leading"],
+                    ["doc_id", "n_shingles", "set_code", "counts", "excess", "leading"],
                 )
 
-    schema = "doc_id long, n_shingles long, set_code binary, counts binary, leading array<long>"
+    schema = "doc_id long, n_shingles long, set_code binary, counts binary, excess long, leading array<long>"
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(place, schema)
 
 
@@ -110,11 +114,18 @@ def meeting_places(texts: DataFrame, percent: int) -> DataFrame:
     shown = shown.select("shingle", "id", "n", (F.col("n") - F.col("at")).alias("rest"))
     shared = shown.groupBy("shingle").count().where("count > 1").select("shingle")
     met = shown.join(shared, "shingle").checkpoint()
-    # Most places have two visitors, whose sizes and orders tell at once that they have too little in common.
-    both = F.sum(F.col("n").cast("long"))
-    able = met.groupBy("shingle").agg(F.count("*").alias("visitors"), F.min("rest").alias("most"), both.alias("both"))
-    able = able.where(f"visitors > 2 or {100 + percent} * most >= {percent} * both").select("shingle")
-    return met.join(able, "shingle").select("shingle", "id", "rest")
+    # Two visitors' sizes and orders tell at once whether they have too little in common. Of places with
+    # the same visitors, the first in the order shows as much as all of them.
+    place = met.groupBy("shingle").agg(
+        F.count("*").alias("visitors"),
+        F.bit_xor(F.xxhash64("id")).alias("who"),
+        F.min("rest").alias("least"),
+        F.sum("rest").alias("rests"),
+        F.sum("n").alias("sizes"),
+    )
+    able = place.where(f"visitors > 2 or {100 + percent} * least >= {percent} * sizes")
+    first = able.groupBy("visitors", "who").agg(F.max_by("shingle", F.struct("rests", "shingle")).alias("shingle"))
+    return met.join(first.select("shingle"), "shingle").select("shingle", "id", "rest")
 
 
 def sets_of(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:

@@ -40,7 +40,7 @@ class Trees:
     """Packed R-trees, one for each value of `tree`, over rows sorted by tree, root and size."""
 
     def __init__(self, tree: np.ndarray, rows: dict[str, np.ndarray]) -> None:
-        level = {"tree": tree, "top": rows["counts"], "rest": rows["rest"]}
+        level = {"tree": tree, "top": rows["counts"], "excess": rows["excess"], "rest": rows["rest"]}
         level |= {"low_n": rows["n"], "high_n": rows["n"], "low_root": rows["root"], "high_root": rows["root"]}
         self.levels = [level]
         self.starts: list[np.ndarray] = []
@@ -49,7 +49,7 @@ class Trees:
             new = np.diff(tree, prepend=tree[0] - 1) != 0
             place = np.arange(len(tree)) - np.flatnonzero(new)[np.cumsum(new) - 1]
             starts = np.flatnonzero(place % FAN == 0)
-            highest = {k: np.maximum.reduceat(level[k], starts) for k in ("top", "rest", "high_n", "high_root")}
+            highest = {k: np.maximum.reduceat(level[k], starts) for k in ("top", "excess", "rest", "high_n", "high_root")}
             lowest = {k: np.minimum.reduceat(level[k], starts) for k in ("low_n", "low_root")}
             level = {"tree": tree[starts], **highest, **lowest}
             self.starts.append(np.append(starts, len(tree)))
@@ -75,7 +75,8 @@ class Trees:
         good &= np.minimum(asked["rest"][q], level["rest"][node]) >= needed
         good &= (level["low_root"][node] != root) | (level["high_root"][node] != root)
         q, node, needed = q[good], node[good], needed[good]
-        shared = np.minimum(asked["counts"][q], level["top"][node]).sum(1)
+        shared = np.minimum(asked["counts"][q], level["top"][node]).sum(1, dtype=np.int64)
+        shared += np.minimum(asked["excess"][q], level["excess"][node])
         good = shared >= needed
         q, node, shared = q[good], node[good], shared[good]
         if not depth:
@@ -90,8 +91,8 @@ class Trees:
 
 def _nearest(table: pa.Table, nearest: int, percent: int) -> pa.RecordBatch:
     """For each asking row of whole trees, its nearest rows of other roots, and whether there are more."""
-    columns = {c: table[c].to_numpy() for c in ("id", "n", "rest", "root")}
-    columns["counts"] = np.frombuffer(b"".join(table["counts"].to_pylist()), "<i4").reshape(-1, GROUPS)
+    columns = {c: table[c].to_numpy() for c in ("id", "n", "excess", "rest", "root")}
+    columns["counts"] = np.frombuffer(b"".join(table["counts"].to_pylist()), np.uint8).reshape(-1, GROUPS)
     keys = [table[c].to_numpy() for c in ("shingle", "part", "asked_part")]
     new = np.any([np.diff(k, prepend=k[0]) != 0 for k in keys], axis=0)
     tree = np.cumsum(new)
@@ -185,7 +186,7 @@ def link_all(
 ) -> DataFrame:
     """The smallest id that each document reaches by links, as (id, root); roots are left out.
 
-    `places` are the documents' meeting places, and `texts` has their n and counts by id. `roots` are
+    `places` are the documents' meeting places, and `texts` has their sizes and points by id. `roots` are
     groups found before. The rounds end when no two documents of different groups are left that may link."""
 
     def links(pairs: DataFrame) -> DataFrame:
@@ -218,9 +219,9 @@ def group_similar(docs: DataFrame, shingle_words: int = 5, percent: int = 80) ->
     Documents with a null doc_id are linked with equal sets alone.
     """
     sketches = points(docs, shingle_words, percent).checkpoint()
-    texts = texts_of(sketches, "counts", "leading")
+    texts = texts_of(sketches, "counts", "excess", "leading")
     named = texts.where("doc_id is not null")
     places = meeting_places(named, percent).checkpoint()
     met = places.select("id").distinct()
-    by_id = named.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "counts").join(met, "id", "left_semi")
+    by_id = named.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "counts", "excess").join(met, "id", "left_semi")
     return component_of_each(sketches, texts, link_all(docs, places, by_id.checkpoint(), shingle_words, percent))
