@@ -6,10 +6,11 @@ with a long common prefix as candidates. How deep two documents are compared fol
 itself: in crowded regions neighbours share long prefixes, elsewhere short ones, so every region
 yields a few candidates per document and no bucket ever holds all pairs of a group. In regions with
 more documents than that, each is also compared with the leader of the whole region, the text with most copies:
-versions of one text are often nearer to their original than to each other.
+versions of one text are often nearer to their original than to each other. What is still apart in such
+regions after that is joined exactly, by the documents' rarest shingles.
 
 Candidates are confirmed on the full sets of shingles. Documents with equal sets are one text to the
-search, and pairs that would join documents already linked are not compared.
+search.
 """
 
 from __future__ import annotations
@@ -21,7 +22,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from econpanel.llm.words import LOWER, SPACED, chunks, cut, hashes, mix, text_bytes, windows
+from econpanel.llm.components import component_of_each, connect, texts_of
+from econpanel.llm.meetings import confirmed, meeting_places, points, set_code, sets_of, shingle_sets
+from econpanel.llm.similarity_join import link_all
+from econpanel.llm.words import chunks, mix
 
 ORDERS = 24
 #: Signature values in which candidates must agree at least, and values that an order sorts by.
@@ -34,20 +38,6 @@ SIGNATURE = ORDERS * MIN_DEPTH
 MULTIPLIERS = mix(np.arange(SIGNATURE)) | np.uint64(1)
 
 
-def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
-    """The distinct shingles of each text as sorted hashes; a text with fewer words has one shingle,
-    all of its words, and a text without words has none. ASCII capitals count as small letters."""
-    data, offsets = text_bytes(texts)
-    words = cut(LOWER[data], offsets, SPACED)
-    codes = hashes(words.data, words.starts, words.ends)
-    shingles = windows(codes, size)
-    for a, b in zip(words.first[:-1], words.first[1:], strict=True):
-        if b - a >= size:
-            yield np.unique(shingles[a : b - size + 1])
-        else:
-            yield windows(codes[a:b], b - a) if b > a else codes[:0]
-
-
 def signature(shingles: np.ndarray) -> np.ndarray:
     """The smallest value of each of SIGNATURE hash functions over the shingles."""
     lowest = [(shingles[k : k + 2048, None] * MULTIPLIERS).min(0) for k in range(0, len(shingles), 2048)]
@@ -62,8 +52,7 @@ def _sketches(docs: DataFrame, size: int) -> DataFrame:
             for part in chunks(batch):
                 rows = []
                 for s in shingle_sets(part.column("text"), size):
-                    code = np.array([mix(s).sum(), mix(s ^ np.uint64(0x5BD1E995)).sum()], ">u8").tobytes()
-                    rows.append((len(s), code, signature(s).tobytes() if len(s) else b""))
+                    rows.append((len(s), set_code(s), signature(s).tobytes() if len(s) else b""))
                 n, codes, signatures = zip(*rows, strict=True)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(n, pa.int64()), pa.array(codes, pa.binary()), pa.array(signatures, pa.binary())],
@@ -134,9 +123,8 @@ def _with_leaders(rows: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(texts: DataFrame) -> DataFrame:
-    """Pairs a < b of documents that are neighbours in some order, or of which one leads the other's
-    region, with the number of such orders."""
+def _forest(texts: DataFrame) -> DataFrame:
+    """The rows that `_neighbours` finds in all orders, also across the ends of partitions."""
     doubled = F.concat("signature", "signature")
     orders = [
         F.struct(F.lit(t).alias("tree"), F.substring(doubled, 4 * MIN_DEPTH * t + 1, 4 * MAX_DEPTH).alias("key"))
@@ -154,55 +142,27 @@ def _candidates(texts: DataFrame) -> DataFrame:
     )
     edges = near.where("edge").select("tree", "key", "id", "n", "copies").distinct()
     across = edges.repartitionByRange(1, "tree").sortWithinPartitions("tree", "key", "id").mapInArrow(_neighbours, schema)
-    neighbours = near.unionByName(across).where("partner is not null").select("tree", "id", "partner")
-    pairs = neighbours.union(_with_leaders(near.where("partner is null"))).where("partner != id")
+    return near.unionByName(across.withColumn("across", F.lit(True)), allowMissingColumns=True).checkpoint()
+
+
+def _candidates(forest: DataFrame) -> DataFrame:
+    """Pairs a < b of documents that are neighbours in some order, or of which one leads the other's
+    region, with the number of such orders."""
+    neighbours = forest.where("partner is not null").select("tree", "id", "partner")
+    pairs = neighbours.union(_with_leaders(forest.where("partner is null and across is null"))).where("partner != id")
     return pairs.groupBy(F.least("id", "partner").alias("a"), F.greatest("id", "partner").alias("b")).agg(
         F.count_distinct("tree").alias("votes")
     )
 
 
-def _hang_under_roots(edges: DataFrame) -> bool:
-    """Whether every id on the larger side `a` has one link, and none on the smaller side `b`."""
-    ends = edges.select("a", F.lit(1).alias("up")).union(edges.select("b", F.lit(0)))
-    return ends.groupBy("a").agg(F.sum("up").alias("ups"), F.min("up").alias("low")).where(
-        "ups > 1 or (ups = 1 and low = 0)"
-    ).isEmpty()
-
-
-def connect(links: DataFrame) -> DataFrame:
-    """The smallest id that each id of `links` (a, b) reaches, as (id, root); roots are left out.
-
-    Alternates two steps that hang every id under the smallest of its neighbours, first among larger
-    and then among smaller ones, until every id hangs under its root alone. Every round is written to
-    the checkpoint folder, so a lost executor costs at most one round."""
-    edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct().checkpoint()
-    while not _hang_under_roots(edges):
-        both = edges.union(edges.select("b", "a")).toDF("u", "v")
-        lowest = both.groupBy("u").agg(F.min("v").alias("low")).select("u", F.least("u", "low").alias("low"))
-        large = both.join(lowest, "u").where("v > u").select(F.col("v").alias("a"), F.col("low").alias("b")).distinct()
-        lowest = large.groupBy("a").agg(F.min("b").alias("low"))
-        small = large.join(lowest, "a")
-        edges = (
-            small.select(F.col("b").alias("a"), F.col("low").alias("b"))
-            .union(lowest.select("a", "low"))
-            .where("a != b")
-            .distinct()
-            .checkpoint()
-        )
-    return edges.toDF("id", "root")
-
-
-def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose sets of shingles have at least `percent` percent of their union in common."""
-    common = F.size(F.array_intersect("set_a", "set_b"))
-    together = F.size("set_a") + F.size("set_b") - common
-    return (
-        pairs.select("a", "b")
-        .join(sets.toDF("a", "set_a"), "a")
-        .join(sets.toDF("b", "set_b"), "b")
-        .where(100 * common >= percent * together)
-        .select("a", "b")
-    )
+def _link_crowded(docs: DataFrame, ids: DataFrame, roots: DataFrame, size: int, percent: int) -> DataFrame:
+    """`roots` with all links between the documents of crowded regions, `ids`."""
+    chosen = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    chosen = chosen.join(ids.toDF("doc_id"), "doc_id", "left_semi")
+    texts = texts_of(points(chosen, size, percent).checkpoint(), "counts", "excess", "leading")
+    places = meeting_places(texts, percent).checkpoint()
+    by_id = texts.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "counts", "excess")
+    return link_all(docs, places, by_id.checkpoint(), size, percent, roots)
 
 
 def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -216,52 +176,32 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int
     are linked with equal sets alone.
 
     The forest finds a pair at the limit of 80 percent in one order with a probability of a third
-    and misses it in all 24 orders once in fifteen thousand times; closer pairs are missed less.
+    and misses it in all 24 orders once in fifteen thousand times; closer pairs are missed less. In
+    regions with more documents than an order compares, no pair is missed that the region holds.
     """
     sketches = _sketches(docs, shingle_words).checkpoint()
-    filled = sketches.where("n_shingles > 0")
-    texts = filled.groupBy("set_code", "n_shingles").agg(
-        F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature"), F.count("*").alias("copies")
-    )
-    candidates = _candidates(texts.where("doc_id is not null")).checkpoint()
-    ids = candidates.select("a").union(candidates.select("b")).distinct().toDF("_id")
-
-    def to_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in chunks(batch):
-                found = [s.view(np.int64) for s in shingle_sets(part.column("text"), shingle_words)]
-                yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(found, pa.list_(pa.int64()))], ["id", "shingles"])
-
-    wanted = docs.join(ids, F.col("doc_id").cast("long") == F.col("_id"), "left_semi")
-    sets = (
-        wanted.select(F.col("doc_id").cast("long").alias("id"), "text")
-        .mapInArrow(to_sets, "id long, shingles array<long>")
-        .checkpoint()
-    )
+    texts = texts_of(sketches, "signature")
+    forest = _forest(texts.where("doc_id is not null"))
+    candidates = _candidates(forest).checkpoint()
 
     # A document's best partner links most groups; the other pairs matter only where they join two.
     ranked = F.struct("votes", F.col("other"))
     sides = candidates.select("a", F.col("b").alias("other"), "votes").union(candidates.select("b", "a", "votes"))
     best = sides.groupBy("a").agg(F.max(ranked).alias("best")).select("a", F.col("best.other").alias("b"))
     best = best.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    groups = connect(_confirm(best, sets, percent))
+    ids = candidates.select("a").union(candidates.select("b")).distinct().toDF("id")
+    sets = sets_of(docs, ids, shingle_words).checkpoint()
+    groups = connect(confirmed(best, sets, percent))
     rest = (
         candidates.join(best, ["a", "b"], "left_anti")
         .join(groups.toDF("a", "root_a"), "a", "left")
         .join(groups.toDF("b", "root_b"), "b", "left")
         .where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b"))
     )
-    links = _confirm(rest, sets, percent).union(groups.select("id", "root"))
-    roots = connect(links)
+    roots = connect(confirmed(rest, sets, percent).union(groups.select("id", "root")))
 
-    known = texts.select("set_code", F.col("n_shingles").alias("_n"), F.col("doc_id").alias("_first"))
-    classes = known.join(roots, F.col("_first") == F.col("id"), "left").select(
-        "set_code", "_n", F.coalesce("root", "_first").alias("_root")
-    )
-    joined = sketches.join(
-        classes, (sketches.set_code == classes.set_code) & (sketches.n_shingles == F.col("_n")), "left"
-    )
-    component = F.coalesce("_root", "doc_id")
-    return joined.select(
-        "doc_id", "n_shingles", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept")
-    )
+    crowded = forest.where("partner is null and not edge").select("id").distinct().checkpoint()
+    if not crowded.isEmpty():
+        roots = _link_crowded(docs, crowded, roots, shingle_words, percent)
+    found = component_of_each(sketches, texts, roots)
+    return found.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
