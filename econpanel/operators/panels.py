@@ -164,8 +164,12 @@ def wage_price_panel(
     """
     wages = annual_wages(payroll, industries).drop("value_count")
     cats = annual_prices(prices, categories).drop("value_count")
-    panel = cats.join(wages, "year")
-    return panel.select(
+    return paired_by_year(cats, wages, total_label)
+
+
+def paired_by_year(prices: DataFrame, wages: DataFrame, total_label: str = TOTAL_LABEL) -> DataFrame:
+    """The panel of named annual prices and named annual wages."""
+    return prices.join(wages, "year").select(
         "year",
         "category_code",
         "category_name",
@@ -178,6 +182,43 @@ def wage_price_panel(
     )
 
 
+def wage_totals(payroll: DataFrame) -> DataFrame:
+    """Annual sums of wages in thousandths and their number, per industry code: what means are made of.
+
+    Totals of parts of the table add up to those of the whole, so a mean can be kept current without
+    reading its observations again."""
+    rows = payroll.where(
+        (F.col("value_type_code") == WAGE_VALUE_TYPE)
+        & (F.col("calculation_code") == FTE_CALCULATION)
+        & (F.col("unit_code") == WAGE_UNIT_AS_DELIVERED)
+    )
+    return _totals(rows.withColumn("year", F.col("payroll_year")), "industry_branch_code")
+
+
+def price_totals(prices: DataFrame) -> DataFrame:
+    """Annual sums of national prices in thousandths and their number, per category code."""
+    return _totals(prices.where(F.col("region_code").isNull()).withColumn("year", F.year("date_from")), "category_code")
+
+
+def _totals(rows: DataFrame, key: str) -> DataFrame:
+    thousandths = F.sum(F.round(F.col("value") * 1000).cast("bigint"))
+    return rows.groupBy("year", key).agg(thousandths.alias("thousandths"), F.count("value").alias("n"))
+
+
+def panel_of_totals(
+    wages: DataFrame, prices: DataFrame, industries: DataFrame, categories: DataFrame
+) -> DataFrame:
+    """The panel that `wage_price_panel` builds, from annual totals instead of observations."""
+    mean = rr(F.col("thousandths").cast("decimal(20,0)"), F.col("n") * 1000)
+    named_wages = lookup(wages, industries, "industry_branch_code", "code", {"name": "industry_branch_name"})
+    columns = {"name": "category_name", "price_value": "price_value", "price_unit": "price_unit"}
+    named_prices = lookup(prices, categories, "category_code", "code", columns, how="inner")
+    return paired_by_year(
+        named_prices.withColumn("avg_price", mean).drop("thousandths", "n"),
+        named_wages.withColumn("avg_salary", mean).drop("thousandths", "n"),
+    )
+
+
 def align_periods(df: DataFrame, other: DataFrame, period: str = "year") -> DataFrame:
     """Keep the rows of ``df`` whose period occurs in ``other``.
 

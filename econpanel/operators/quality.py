@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from econpanel.functions.numeric import exact, measure_mean
@@ -187,3 +187,18 @@ def reconcile_totals(
         F.count_if(is_total).alias("total_rows"),
         F.count_if(~is_total).alias("detail_rows"),
     ).withColumn("difference", F.col("total_mean") - F.col("detail_mean"))
+
+
+def exact_median(df: DataFrame, keys: Sequence[str], value: str, median: str) -> DataFrame:
+    """The exact median of ``value`` per group; the mean of the two middle values for an even number.
+
+    Equal values are counted first, so a group with very many rows shrinks to its different values
+    before one task puts them in order and finds the middle by running sums. NULL values don't count."""
+    counted = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
+    group = Window.partitionBy(*keys)
+    ranked = counted.select(
+        *keys, value, F.sum("_n").over(group.orderBy(value)).alias("_up_to"), F.sum("_n").over(group).alias("_all")
+    )
+    lower = F.min(F.when(2 * F.col("_up_to") >= F.col("_all"), F.col(value)))
+    upper = F.min(F.when(2 * F.col("_up_to") > F.col("_all"), F.col(value)))
+    return ranked.groupBy(*keys).agg(((lower + upper) / 2).alias(median))

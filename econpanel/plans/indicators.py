@@ -16,7 +16,7 @@ from econpanel.functions.numeric import exact, growth_pct, mean_rounded, measure
 from econpanel.operators import panels as P
 from econpanel.operators.lookup import key_set, lookup
 from econpanel.operators.series import growth_gap, with_previous
-from econpanel.plans.national import build_panel, category_price_growth, store_panel
+from econpanel.plans.national import build_panel, category_price_growth, kept_panel
 from econpanel.sources.tables import Tables
 
 CODE = "industry_branch_code"
@@ -206,7 +206,7 @@ def quarterly_price_wage_gap(
 
 
 def real_wage_index_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return real_wage_index(store_panel(spark, source_dir))
+    return real_wage_index(kept_panel(spark, source_dir))
 
 
 def headcount_weighted_wage_job(spark: SparkSession, source_dir: str) -> DataFrame:

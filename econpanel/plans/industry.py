@@ -21,7 +21,7 @@ from econpanel.operators.series import (
     period_growth,
     rank_by_value,
 )
-from econpanel.plans.national import HOME_COUNTRY, build_macro, store_panel
+from econpanel.plans.national import HOME_COUNTRY, build_macro, kept_panel
 from econpanel.sources.tables import Tables
 
 CODE = "industry_branch_code"
@@ -167,10 +167,10 @@ def fte_vs_physical_wages_job(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def industry_price_wage_gap_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return industry_price_wage_gap(store_panel(spark, source_dir))
+    return industry_price_wage_gap(kept_panel(spark, source_dir))
 
 
 def industry_gdp_response_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    panel = store_panel(spark, source_dir)
+    panel = kept_panel(spark, source_dir)
     return industry_gdp_response(panel, build_macro(Tables(spark, source_dir), panel))
 

@@ -29,7 +29,7 @@ from econpanel.operators.series import (
     series_window,
 )
 from econpanel.plans.report import report_order
-from econpanel.sources.store import publish, read_current, store_root
+from econpanel.sources.store import publish, read_current, shared_dir, store_root
 from econpanel.sources.tables import Tables
 from econpanel.sources.schema import struct
 
@@ -95,6 +95,13 @@ def store_macro(spark: SparkSession, source_dir: str, panel: DataFrame) -> DataF
     return read_current(spark, target, MACRO_SCHEMA)
 
 
+def kept_panel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The panel for questions that read it more than once: written to the checkpoint folder, so that the
+    facts are read once, and not published."""
+    shared_dir(spark)
+    return build_panel(Tables(spark, source_dir)).checkpoint()
+
+
 def wage_price_panel_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build and store the year x category x industry panel; return the stored rows."""
     return store_panel(spark, source_dir)
@@ -108,9 +115,8 @@ def panel_roundtrip_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def macro_panel_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build and store the panel, then the European macro table for its years."""
-    panel = store_panel(spark, source_dir)
-    return store_macro(spark, source_dir, panel)
+    """Build the panel, then store the European macro table for its years."""
+    return store_macro(spark, source_dir, kept_panel(spark, source_dir))
 
 
 def annual_wages_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -478,20 +484,20 @@ def _panel_job(question):
     return job
 
 
-def _stored_panel_job(question):
-    """For questions that read the panel more than once: the facts are read once, to store it."""
+def _kept_panel_job(question):
+    """For questions that read the panel more than once."""
 
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
-        return question(store_panel(spark, source_dir))
+        return question(kept_panel(spark, source_dir))
 
     job.__name__ = f"{question.__name__}_job"
-    job.__doc__ = f"Build and store the panel, then run ``{question.__name__}`` on it."
+    job.__doc__ = f"Build the panel once, then run ``{question.__name__}`` on it."
     return job
 
 
 def _macro_job(question):
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
-        panel = store_panel(spark, source_dir)
+        panel = kept_panel(spark, source_dir)
         return question(panel, build_macro(Tables(spark, source_dir), panel))
 
     job.__name__ = f"{question.__name__}_job"
@@ -500,10 +506,10 @@ def _macro_job(question):
 
 
 wage_decline_by_industry_job = _panel_job(wage_decline_by_industry)
-purchasing_power_endpoints_job = _stored_panel_job(purchasing_power_endpoints)
+purchasing_power_endpoints_job = _kept_panel_job(purchasing_power_endpoints)
 panel_purchasing_power_job = _panel_job(panel_purchasing_power)
-industry_purchasing_power_endpoints_job = _stored_panel_job(industry_purchasing_power_endpoints)
-purchasing_power_change_job = _stored_panel_job(purchasing_power_change)
+industry_purchasing_power_endpoints_job = _kept_panel_job(industry_purchasing_power_endpoints)
+purchasing_power_change_job = _kept_panel_job(purchasing_power_change)
 category_price_growth_job = _panel_job(category_price_growth)
 category_growth_ranking_job = _panel_job(category_growth_ranking)
 slowest_rising_category_job = _panel_job(slowest_rising_category)

@@ -16,7 +16,7 @@ from econpanel.operators import panels as P
 from econpanel.operators.lookup import lookup
 from econpanel.operators.series import decline_summary, gdp_response, growth_gap, period_growth
 from econpanel.functions.numeric import mean_rounded
-from econpanel.plans.national import BREAD_CODE, HOME_COUNTRY, MILK_CODE, build_macro, store_panel
+from econpanel.plans.national import BREAD_CODE, HOME_COUNTRY, MILK_CODE, build_macro, kept_panel
 from econpanel.sources.tables import Tables
 
 REGION = "region_code"
@@ -158,7 +158,7 @@ def regional_purchasing_power_job(spark: SparkSession, source_dir: str) -> DataF
 def regional_purchasing_power_endpoints_job(spark: SparkSession, source_dir: str) -> DataFrame:
     t = Tables(spark, source_dir)
     power = regional_purchasing_power(_annual(t), total_wage_by_year(t.payroll, t.industries))
-    return regional_purchasing_power_endpoints(power, store_panel(spark, source_dir))
+    return regional_purchasing_power_endpoints(power, kept_panel(spark, source_dir))
 
 
 def regional_price_wage_gap_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -172,7 +172,7 @@ def regional_price_decline_summary_job(spark: SparkSession, source_dir: str) ->
 
 def regional_gdp_price_response_job(spark: SparkSession, source_dir: str) -> DataFrame:
     t = Tables(spark, source_dir)
-    macro = build_macro(t, store_panel(spark, source_dir))
+    macro = build_macro(t, kept_panel(spark, source_dir))
     return regional_gdp_price_response(_annual(t), macro)
 
 

@@ -4,8 +4,8 @@ A stored table is a folder holding ``snapshots/<version>/`` (the Parquet data of
 ``commits/`` (one small row per completed build). A build writes a new snapshot and only then
 appends its commit row, so a build that stops midway leaves an uncommitted snapshot that no
 reader sees, and readers always get exactly one complete build: the latest committed one. Older
-contents, stale years included, are never mixed in, and nothing is deleted, so a path handed to
-the library is never removed.
+contents, stale years included, are never mixed in. Builds delete nothing; ``expire`` removes old
+versions, and only those that the same process wrote.
 
 Tables live in the cluster's shared folder, the one Spark names in ``spark.checkpoint.dir``, so
 every executor and a rerun after a lost driver see the same files. A local session without that
@@ -30,7 +30,11 @@ from econpanel.sources.schema import struct
 _STORE_SUBDIR = "econpanel-store"
 _COMMITS = "commits"
 _SNAPSHOTS = "snapshots"
+_EXPIRED = "expired"
 _COMMIT_SCHEMA = struct("version string, committed_at timestamp_ntz")
+_EXPIRED_SCHEMA = struct("version string")
+#: Snapshots written by this process, the only ones it may remove.
+_written: set[str] = set()
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -88,6 +92,7 @@ def write_snapshot(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    _written.add(path)
     return path
 
 
@@ -127,10 +132,49 @@ def current_version(spark: SparkSession, table: str) -> str | None:
     return row["v"] if row else None
 
 
+def readable_versions(spark: SparkSession, table: str) -> list[str]:
+    """The committed versions that have not expired, oldest first; one short row per build."""
+
+    def names(log: str, schema: StructType) -> set[str]:
+        try:
+            return {r[0] for r in spark.read.schema(schema).parquet(os.path.join(table, log)).select("version").collect()}
+        except AnalysisException as error:
+            if not missing_path(error):
+                raise
+            return set()
+
+    return sorted(names(_COMMITS, _COMMIT_SCHEMA) - names(_EXPIRED, _EXPIRED_SCHEMA))
+
+
+def read_version(spark: SparkSession, table: str, version: str, schema: StructType) -> DataFrame:
+    """One stored version of a table, with its declared schema and column order."""
+    return spark.read.schema(schema).parquet(snapshot_path(table, version)).select(*schema.fieldNames())
+
+
+def expire(spark: SparkSession, table: str, keep: int) -> list[str]:
+    """Remove all but the newest ``keep`` versions of a table; return the names of those that went.
+
+    Versions count in the order in which they were stored. Only versions that this process wrote can go,
+    so a long-running job tidies up after itself, and a wrong path or a table of somebody else's loses
+    nothing; versions of earlier runs stay readable. They are struck off the list of readable versions
+    first and deleted then, so no reader is sent to half a version.
+    """
+    if keep < 1:
+        raise ValueError("the newest version always stays: keep must be 1 or more")
+    old = [v for v in readable_versions(spark, table)[:-keep] if snapshot_path(table, v) in _written]
+    if old:
+        struck = spark.createDataFrame([(v,) for v in old], _EXPIRED_SCHEMA)
+        struck.coalesce(1).write.mode("append").parquet(os.path.join(table, _EXPIRED))
+    for version in old:
+        path = spark._jvm.org.apache.hadoop.fs.Path(snapshot_path(table, version))
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        _written.discard(snapshot_path(table, version))
+    return old
+
+
 def read_current(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
     """The table's latest committed snapshot, with its declared schema and column order."""
     version = current_version(spark, table)
     if version is None:
         raise FileNotFoundError(f"no committed snapshot in {table}")
-    path = snapshot_path(table, version)
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    return read_version(spark, table, version, schema)

@@ -8,6 +8,7 @@ from decimal import Decimal as D
 import pytest
 
 from econpanel.operators.series import rank_by_value
+from econpanel.plans import national
 from econpanel.plans.indicators import headcount_weighted_wage, industry_wage_dispersion, real_wage_index
 from econpanel.plans.national import (
     classify_gdp_response,
@@ -35,6 +36,31 @@ def test_a_later_build_replaces_one_with_a_name_from_a_fast_clock(spark, tmp_pat
     assert numbers == [1, 2, 3]
 
 
+def test_expiry_keeps_the_newest_versions_and_what_others_wrote(spark, tmp_path):
+    table = str(tmp_path / "t")
+    for value in range(5):
+        store.publish(spark.createDataFrame([(value,)], "v int"), table)
+    names = store.readable_versions(spark, table)
+    assert store.expire(spark, table, 5) == []
+    store._written.discard(store.snapshot_path(table, names[0]))  # as if another run had stored the first one
+    assert store.expire(spark, table, 2) == names[1:3]
+    assert store.readable_versions(spark, table) == [names[0], *names[3:]]
+    assert sorted(os.listdir(tmp_path / "t" / "snapshots")) == [names[0], *names[3:]]
+    assert store.expire(spark, table, 2) == []
+    assert [r.v for r in store.read_current(spark, table, struct("v int")).collect()] == [4]
+    with pytest.raises(ValueError):
+        store.expire(spark, table, 0)
+
+
+def test_questions_leave_the_published_panel_alone(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    national.wage_price_panel_job(spark, folder)
+    before = store.current_version(spark, national.panel_table(spark, folder))
+    national.gdp_response_ratios_job(spark, folder).collect()
+    national.purchasing_power_endpoints_job(spark, folder).collect()
+    assert store.current_version(spark, national.panel_table(spark, folder)) == before
+
+
 def test_a_path_with_a_scheme_names_one_folder_from_anywhere(spark, tmp_path, monkeypatch):
     here = store.store_root(spark, "s3a://bucket/tables")
     monkeypatch.chdir(tmp_path)
