@@ -18,9 +18,11 @@ from econpanel.llm.words import LOWER, SPACED, chunks, cut, hashes, mix, text_by
 
 #: Groups into which shingles are hashed; a document's numbers of shingles in them are its point. Each
 #: coordinate is a byte, and what does not fit in is added up as the point's `excess`.
-GROUPS = 64
-#: Shingles that come last in the order: those met this often at least, and no more than the driver holds.
-COMMON_FROM, MAX_COMMON = 8, 1_000_000
+GROUPS = 128
+#: Shingles that come last in the order: those met twice in this many, but no more than the driver holds.
+COUNTED_AT_ONCE, MAX_COMMON = 4_000_000, 1_000_000
+#: Ids that are sent to all tasks at most; with more, texts are brought to their ids instead.
+MAX_SENT_IDS = 1_000_000
 #: Pairs that may take the set of one document from one task.
 PAIRS_A_COPY = 500
 
@@ -49,26 +51,44 @@ def n_leading(n: int, percent: int) -> int:
     return n - -(-percent * n // 100) + 1 if n else 0
 
 
+def texts_with(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """doc_id and text of the documents with `ids` (id)."""
+    chosen = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    few = ids.limit(MAX_SENT_IDS + 1).count() <= MAX_SENT_IDS
+    return chosen.join(F.broadcast(ids) if few else ids, F.col("doc_id") == F.col("id"), "left_semi")
+
+
 def common_shingles(docs: DataFrame, size: int, percent: int) -> np.ndarray:
-    """Shingles that many documents have among their first by hash, sorted: at most MAX_COMMON."""
+    """Shingles that many documents have among their first by hash, sorted: at most MAX_COMMON.
+
+    Any choice gives right results, since it only decides in which order shingles are shown. Those that
+    do not repeat within a part of the documents are left out before anything is counted together."""
+
+    def repeated(held: list[np.ndarray]) -> pa.RecordBatch:
+        shingles, n = np.unique(np.concatenate(held) if held else np.zeros(0, np.uint64), return_counts=True)
+        return pa.RecordBatch.from_pydict({"shingle": shingles[n > 1].view(np.int64), "n": n[n > 1]})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []
+        total = 0
         for batch in batches:
             for part in chunks(batch):
-                leading = [s[: n_leading(len(s), percent)] for s in shingle_sets(part.column("text"), size)]
-                shingles, n = np.unique(np.concatenate(leading), return_counts=True)
-                yield pa.RecordBatch.from_pydict({"shingle": shingles.view(np.int64), "n": n})
+                held += [s[: n_leading(len(s), percent)] for s in shingle_sets(part.column("text"), size)]
+                total += sum(map(len, held[-len(part) :]))
+                if total > COUNTED_AT_ONCE:
+                    yield repeated(held)
+                    held, total = [], 0
+        yield repeated(held)
 
     counted = docs.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    common = counted.where(F.col("n") >= COMMON_FROM).checkpoint()
-    by_level = common.groupBy(F.floor(F.log2("n")).alias("level")).count().orderBy(F.desc("level")).collect()
+    common = counted.withColumn("level", F.floor(F.log2("n"))).checkpoint()
     total, lowest = 0, 63
-    for level, n in by_level:
+    for level, n in common.groupBy("level").count().orderBy(F.desc("level")).collect():
         total += n
         if total > MAX_COMMON:
             break
         lowest = level
-    found = common.where(F.floor(F.log2("n")) >= lowest).select("shingle").toArrow()["shingle"].to_numpy()
+    found = common.where(F.col("level") >= lowest).select("shingle").toArrow()["shingle"].to_numpy()
     return np.sort(found.view(np.uint64))
 
 
@@ -85,7 +105,7 @@ def points(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 for s in shingle_sets(part.column("text"), size):
                     late = common[np.searchsorted(common, s)] == s
                     leading = np.concatenate([s[~late], s[late]])[: n_leading(len(s), percent)]
-                    counts = np.bincount((s >> np.uint64(58)).astype(np.int64), minlength=GROUPS)
+                    counts = np.bincount((s >> np.uint64(57)).astype(np.int64), minlength=GROUPS)
                     held = np.minimum(counts, 255)
                     excess = int((counts - held).sum())
                     rows.append((len(s), set_code(s), held.astype(np.uint8).tobytes(), excess, leading.view(np.int64)))
@@ -135,10 +155,9 @@ def sets_of(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
         for batch in batches:
             for part in chunks(batch):
                 found = [s.view(np.int64) for s in shingle_sets(part.column("text"), size)]
-                yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(found, pa.list_(pa.int64()))], ["id", "shingles"])
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(found, pa.list_(pa.int64()))], ["id", "shingles"])
 
-    wanted = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(ids, "id", "left_semi")
-    return wanted.mapInArrow(to_sets, "id long, shingles array<long>")
+    return texts_with(docs, ids).mapInArrow(to_sets, "id long, shingles array<long>")
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from econpanel.llm.components import component_of_each, connect, texts_of
-from econpanel.llm.meetings import confirmed, meeting_places, points, set_code, sets_of, shingle_sets
+from econpanel.llm.meetings import confirmed, meeting_places, points, set_code, sets_of, shingle_sets, texts_with
 from econpanel.llm.similarity_join import link_all
 from econpanel.llm.words import chunks, mix
 
@@ -157,9 +157,7 @@ def _candidates(forest: DataFrame) -> DataFrame:
 
 def _link_crowded(docs: DataFrame, ids: DataFrame, roots: DataFrame, size: int, percent: int) -> DataFrame:
     """`roots` with all links between the documents of crowded regions, `ids`."""
-    chosen = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    chosen = chosen.join(ids.toDF("doc_id"), "doc_id", "left_semi")
-    texts = texts_of(points(chosen, size, percent).checkpoint(), "counts", "excess", "leading")
+    texts = texts_of(points(texts_with(docs, ids), size, percent).checkpoint(), "counts", "excess", "leading")
     places = meeting_places(texts, percent).checkpoint()
     by_id = texts.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "counts", "excess")
     return link_all(docs, places, by_id.checkpoint(), size, percent, roots)

@@ -28,8 +28,8 @@ FAN = 8
 TREE_POINTS = 1024
 #: Places at which a document looks for its nearest in the first round, and how many of them it takes.
 FIRST_PLACES, NEAREST = 3, 2
-#: How many more it takes in each round after that, until none are left.
-DEEPER = 8
+#: How many times more it takes in each round after that, until none are left.
+DEEPER = 64
 #: Pairs of a search and a node that are tested at once.
 BATCH = 1 << 16
 #: Rows that are gathered before their trees are built.
@@ -196,17 +196,16 @@ def link_all(
     if roots is None:
         dealt = _first_look(places.withColumn("root", F.col("id")))
         roots = connect(links(search_trees(dealt.join(texts, "id"), NEAREST, percent).checkpoint()))
-    nearest = DEEPER
+    nearest, tried = DEEPER, None
     while True:
         grouped = places.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
         pairs = search_trees(_all_others(grouped).join(texts, "id"), nearest, percent).checkpoint()
-        if pairs.isEmpty():
+        new = pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti")
+        if not new.isEmpty():
+            roots = connect(links(new).union(roots.select("id", "root")))
+        if pairs.where("more").isEmpty():
             return roots
-        finished = pairs.where("more").isEmpty()
-        roots = connect(links(pairs).union(roots.select("id", "root")))
-        if finished:
-            return roots
-        nearest *= DEEPER
+        nearest, tried = nearest * DEEPER, pairs
 
 
 def group_similar(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
