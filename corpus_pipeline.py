@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from econpanel.llm.decontamination import find_leaks
@@ -27,16 +27,27 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFra
     return scored.where("not rejected").drop("toxicity", "rejected")
 
 
+def row_code() -> Column:
+    """What tells rows apart: a hash of id and text, since ids can be null or shared by different texts."""
+    return F.xxhash64("doc_id", "text")
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies, the one with the smallest doc_id."""
-    others = group_near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group of near copies, whatever their ids, and one of repeated rows."""
+    coded = docs.withColumn("_row", row_code())
+    grouped = group_near_duplicates(docs.select(row_code().alias("doc_id"), "text"))
+    others = grouped.where("not kept").select(F.col("doc_id").alias("_row"))
+    kept = coded.join(others, "_row", "left_anti")
+    if not coded.groupBy("_row").count().where("count > 1").isEmpty():
+        kept = kept.dropDuplicates(["_row"])
+    return kept.select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Leave out documents that hold benchmark items."""
-    leaks = find_leaks(docs, read(spark, source_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    """Leave out documents that hold benchmark items; others that share their ids stay."""
+    coded = docs.select(row_code().alias("doc_id"), "text")
+    leaks = find_leaks(coded, read(spark, source_dir, "benchmark")).select(F.col("doc_id").alias("_row")).distinct()
+    return docs.withColumn("_row", row_code()).join(leaks, "_row", "left_anti").select(docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
