@@ -28,8 +28,8 @@ FAN = 8
 TREE_POINTS = 1024
 #: Places at which a document looks for its nearest in the first round, and how many of them it takes.
 FIRST_PLACES, NEAREST = 3, 2
-#: How many times more it takes in each round after that, until none are left.
-DEEPER = 64
+#: How many it takes in the next round, and how many times more in each one after that, until none are left.
+MORE, DEEPER = 4, 32
 #: Pairs of a search and a node that are tested at once.
 BATCH = 1 << 16
 #: Rows that are gathered before their trees are built.
@@ -191,18 +191,19 @@ def link_all(
 
     def links(pairs: DataFrame) -> DataFrame:
         ids = pairs.select("a").union(pairs.select("b")).distinct().toDF("id")
-        return confirmed(pairs, sets_of(docs, ids, size).checkpoint(), percent)
+        return confirmed(pairs, sets_of(docs, ids, size), percent).checkpoint()
 
     if roots is None:
         dealt = _first_look(places.withColumn("root", F.col("id")))
         roots = connect(links(search_trees(dealt.join(texts, "id"), NEAREST, percent).checkpoint()))
-    nearest, tried = DEEPER, None
+    nearest, tried = MORE, None
     while True:
         grouped = places.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
         pairs = search_trees(_all_others(grouped).join(texts, "id"), nearest, percent).checkpoint()
         new = pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti")
-        if not new.isEmpty():
-            roots = connect(links(new).union(roots.select("id", "root")))
+        linked = links(new)
+        if not linked.isEmpty():
+            roots = connect(linked.union(roots.select("id", "root")))
         if pairs.where("more").isEmpty():
             return roots
         nearest, tried = nearest * DEEPER, pairs
