@@ -90,7 +90,8 @@ class Trees:
 
 
 def _nearest(table: pa.Table, nearest: int, percent: int) -> pa.RecordBatch:
-    """For each asking row of whole trees, its nearest rows of other roots, and whether there are more."""
+    """For each asking row of whole trees, its nearest rows of other roots, how many shingles they may
+    share with it, and whether there are more."""
     columns = {c: table[c].to_numpy() for c in ("id", "n", "excess", "rest", "root")}
     columns["counts"] = np.frombuffer(b"".join(table["counts"].to_pylist()), np.uint8).reshape(-1, GROUPS)
     keys = [table[c].to_numpy() for c in ("shingle", "part", "asked_part")]
@@ -100,26 +101,24 @@ def _nearest(table: pa.Table, nearest: int, percent: int) -> pa.RecordBatch:
     held = np.flatnonzero(~asks)
     held = held[np.lexsort((columns["n"][held], columns["root"][held], tree[held]))]
     asks = np.flatnonzero(asks)
-    pairs = (np.zeros(0, np.int64),) * 3
+    pairs = (np.zeros(0, np.int64),) * 4
     if len(held) and len(asks):
         rows = {k: v[held] for k, v in columns.items()}
         asked = {k: v[asks] for k, v in columns.items()}
         q, row, shared = Trees(tree[held], rows).search(tree[asks], asked, percent)
         order = np.lexsort((rows["id"][row], -shared, q))
-        q, row = q[order], row[order]
+        q, row, shared = q[order], row[order], shared[order]
         first = np.searchsorted(q, q)
         place = np.arange(len(q)) - first
         keep = place < nearest
         more = np.searchsorted(q, q, "right") - first > nearest
-        pairs = (asked["id"][q[keep]], rows["id"][row[keep]], more[keep])
-    a, b, more = pairs
-    return pa.RecordBatch.from_pydict(
-        {"a": pa.array(np.minimum(a, b), pa.int64()), "b": pa.array(np.maximum(a, b), pa.int64()), "more": pa.array(more.astype(bool))}
-    )
+        pairs = (asked["id"][q[keep]], rows["id"][row[keep]], shared[keep], more[keep])
+    asker, partner, shared, more = pairs
+    return pa.RecordBatch.from_pydict({"asker": asker, "partner": partner, "shared": shared, "more": more.astype(bool)})
 
 
 def search_trees(dealt: DataFrame, nearest: int, percent: int) -> DataFrame:
-    """Pairs (a, b) that may link, with `more` where a document had more than `nearest` at one tree.
+    """Pairs (a, b) of each asking document and its `nearest` over all trees, with `more` where it has others.
 
     `dealt` holds the trees' rows: shingle, part and asked_part tell the tree, and `asks` the rows that
     search it; the others are its points."""
@@ -140,8 +139,16 @@ def search_trees(dealt: DataFrame, nearest: int, percent: int) -> DataFrame:
 
     tree = ("shingle", "part", "asked_part")
     rows = dealt.repartition(*tree).sortWithinPartitions(*tree)
-    found = rows.mapInArrow(search, "a long, b long, more boolean")
-    return found.groupBy("a", "b").agg(F.max("more").alias("more"))
+    found = rows.mapInArrow(search, "asker long, partner long, shared long, more boolean")
+    once = found.groupBy("asker", "partner").agg(F.max("shared").alias("shared"), F.max("more").alias("more"))
+    by_asker = Window.partitionBy("asker")
+    ranked = once.select(
+        F.least("asker", "partner").alias("a"),
+        F.greatest("asker", "partner").alias("b"),
+        (F.col("more") | (F.count("*").over(by_asker) > nearest)).alias("more"),
+        F.row_number().over(by_asker.orderBy(F.desc("shared"), "partner")).alias("_k"),
+    )
+    return ranked.where(F.col("_k") <= nearest).groupBy("a", "b").agg(F.max("more").alias("more"))
 
 
 def _first_look(places: DataFrame) -> DataFrame:
