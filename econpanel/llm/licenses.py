@@ -35,7 +35,7 @@ NOTICES = (
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
      ("permission is hereby granted free of charge",)),
     ("mpl-2.0", "subject to the terms of the Mozilla Public License, v. 2.0", ("mozilla public license v 2 0",)),
-)
+)
 #: How many of its rarest words stand for a notice, and how many of them must agree on its place.
 RARE_WORDS, AGREEING = 3, 2
 #: The score of a document with a phrase but no whole notice.
