@@ -24,7 +24,7 @@ CLASSES = (
     "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ",
     "аеиоуыэюя", "бвгджзйклмнпрстфхцчшщъьё",
     "АЕИОУЫЭЮЯ", "БВГДЖЗЙКЛМНПРСТФХЦЧШЩЪЬЁ",
-)
+)
 CLASS_OF = {c: s for s in CLASSES for c in s}
 
 #: Given names by script and gender; a name is replaced by another of its row.
@@ -33,7 +33,7 @@ GIVEN_NAMES = (
     ("Carlos", "Daniel", "David", "Hans", "James", "Jean", "John", "Jose", "Lucas", "Martin", "Michael", "Paul", "Peter", "Thomas"),
     ("Анна", "Екатерина", "Елена", "Мария", "Наталья", "Ольга", "Светлана", "Татьяна"),
     ("Александр", "Алексей", "Андрей", "Дмитрий", "Иван", "Михаил", "Николай", "Сергей"),
-)
+)
 ROW_OF = {name: row for row in GIVEN_NAMES for name in row}
 
 #: Also takes words that are no address, without group 1, so that a long one is read once.
