@@ -12,6 +12,7 @@ whose size is bounded by the number of years.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ from econpanel.operators.series import (
     period_growth,
     series_window,
 )
-from econpanel.plans.report import report_order
+from econpanel.plans.report import positions, report_order
 from econpanel.sources.store import publish, read_current, shared_dir, store_root
 from econpanel.sources.tables import Tables
 from econpanel.sources.schema import struct
@@ -585,3 +586,48 @@ def research_question_suite_job(spark: SparkSession, source_dir: str) -> DataFra
     macro = store_macro(spark, source_dir, panel)
     return research_question_suite(panel, macro)
 
+
+# What each answer is about, and the figures it gives: subject, year, measures.
+ANSWER_COLUMNS = {
+    1: ("industry_branch_name", None, ("years_with_salary_decline", "first_decline_year", "last_decline_year")),
+    2: ("category_name", "year", ("avg_price", "avg_salary", "purchasable_units")),
+    3: ("category_name", None, ("avg_yoy_growth",)),
+    4: (None, "year", ("price_growth_pct", "salary_growth_pct", "diff_growth_pct")),
+    5: (None, "year", RATIO_COLUMNS),
+}
+
+
+def research_answer_report(panel: DataFrame, macro: DataFrame) -> DataFrame:
+    """The five answers as one long table: a row per answer row and measure, sorted by question and position.
+
+    ``position`` numbers an answer's rows in their published order. Figures that are NULL keep their row.
+    """
+
+    def column(name: str | None, kind: str) -> Column:
+        return (F.col(name) if name else F.lit(None)).cast(kind)
+
+    parts = []
+    for number, _, question in QUESTIONS:
+        answer = question(panel, macro) if number == 5 else question(panel)
+        subject, year, measures = ANSWER_COLUMNS[number]
+        figures = [F.struct(F.lit(m).alias("measure"), F.col(m).cast("decimal(18,2)").alias("value")) for m in measures]
+        parts.append(
+            report_order(question.__name__, answer).select(
+                F.lit(number).alias("question"),
+                column(subject, "string").alias("subject"),
+                column(year, "int").alias("year"),
+                F.array(*figures).alias("figures"),
+            )
+        )
+    rows = positions(reduce(DataFrame.unionByName, parts), "question")
+    return rows.select("question", "position", "subject", "year", F.inline("figures")).orderBy("question", "position")
+
+
+def research_answer_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the panel and macro table once, answer every question from them and store the sorted report."""
+    panel = store_panel(spark, source_dir)
+    macro = store_macro(spark, source_dir, panel)
+    target = os.path.join(store_root(spark, source_dir), "answers")
+    report = research_answer_report(panel, macro)
+    publish(report, target)
+    return read_current(spark, target, report.schema).orderBy("question", "position")

@@ -7,7 +7,7 @@ Sorting is a global range-partitioned sort, so it also holds for large tables su
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -34,3 +34,17 @@ def _key(column: str, direction: str) -> Column:
 def report_order(name: str, df: DataFrame) -> DataFrame:
     """``df`` sorted in the published order of the table or answer ``name``."""
     return df.orderBy(*[_key(c, d) for c, d in ORDERS[name]])
+
+
+def positions(rows: DataFrame, group: str) -> DataFrame:
+    """Sorted ``rows`` with their ``position`` from 1 within each ``group``.
+
+    Rows are counted where they lie and only the counts per partition are added up, so no task holds
+    a whole group. They are written to the checkpoint folder first, which fixes their places.
+    """
+    placed = rows.withColumn("_row", F.monotonically_increasing_id()).withColumn("_part", F.shiftright("_row", 33)).checkpoint()
+    parts = placed.groupBy(group, "_part").agg(F.min("_row").alias("_first"), F.count("*").alias("_n"))
+    before = F.sum("_n").over(Window.partitionBy(group).orderBy("_part")) - F.col("_n")
+    parts = parts.select(group, "_part", "_first", before.alias("_before"))
+    position = (F.col("_before") + F.col("_row") - F.col("_first") + 1).cast("int")
+    return placed.join(parts, [group, "_part"]).withColumn("position", position).drop("_row", "_part", "_first", "_before")

@@ -153,3 +153,20 @@ def test_question_suite_gives_all_five_answers_in_published_order(example):
     assert [tuple(a[c] for c in ("year", *N.RATIO_COLUMNS)) for a in answers[5]] == [
         (2008, None, None, 0.36, 29.27), (2009, 0.37, -0.29, -689.9, 544.06),
     ]
+
+
+def test_answer_report_lists_every_figure_in_published_order(example):
+    _, panel, macro = example
+    named = panel.replace({"Bread": N.BREAD_NAME, "Milk": N.MILK_NAME}, subset=["category_name"])
+    got = [tuple(r) for r in N.research_answer_report(named.repartition(4), macro).collect()]
+    assert [r[:2] for r in got] == sorted(r[:2] for r in got)
+    figures = {(q, k, m): (subject, year, value) for q, k, subject, year, m, value in got}
+    assert len(figures) == len(got) == 2 * 3 + 4 * 3 + 1 + 3 * 3 + 2 * 4
+    assert figures[1, 1, "years_with_salary_decline"] == ("Farming", None, D("2.00"))
+    assert figures[1, 2, "first_decline_year"] == ("Mining", None, None)
+    assert figures[2, 3, "purchasable_units"] == (N.MILK_NAME, 2006, D("1393.00"))
+    assert figures[3, 1, "avg_yoy_growth"][1:] == (None, D("-0.21"))
+    assert [figures[4, k, "diff_growth_pct"] for k in (1, 2, 3)] == [
+        (None, 2007, D("2.23")), (None, 2008, D("160.61")), (None, 2009, D("3.51")),
+    ]
+    assert [figures[5, 2, m][2] for m in N.RATIO_COLUMNS] == [D("0.37"), D("-0.29"), D("-689.90"), D("544.06")]
