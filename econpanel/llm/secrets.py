@@ -13,6 +13,7 @@ import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from pathlib import Path
+from string import ascii_lowercase
 
 import pyarrow as pa
 import tiktoken
@@ -53,15 +54,21 @@ def _encoding(ranks: bytes) -> tiktoken.Encoding:
 
 
 def is_digest_or_identifier(run: str) -> bool:
-    """Whether a run has the form of a known digest, a UUID, a number or a name made of words.
-
-    Keys mix capitals, small letters and digits; a run without digits or without letters is a name,
-    a path or a number."""
+    """Whether a run has the form of a known digest, a UUID, a number, an alphabet, or a name or path of
+    words joined by signs. Letters alone may be a key as well as a word."""
     if UUID.fullmatch(run) or len(run) in DIGEST_LENGTHS and re.fullmatch("[0-9a-f]+|[0-9A-F]+", run):
         return True
+    if run.isalpha():
+        return run.lower() in 2 * ascii_lowercase
     return not (re.search("[0-9]", run) and re.search("[A-Za-z]", run))
 
 
+def is_random(run: str, n_tokens: Callable[[str], int], max_ratio: float) -> bool:
+    """Whether a run has fewer than `max_ratio` characters per token. Vocabularies hold few words in
+    capitals, so a run of capitals is measured in small letters."""
+    return len(run) < max_ratio * n_tokens(run.lower() if run.isalpha() and run.isupper() else run)
+
+
 def find_secrets(text: str, n_tokens: Callable[[str], int], max_ratio: float) -> list[tuple[str, int, int]]:
     """The findings of a text as (kind, start, end) in code points, by start and then by kind."""
     found = []
@@ -75,7 +82,7 @@ def find_secrets(text: str, n_tokens: Callable[[str], int], max_ratio: float) ->
         start, end = m.span()
         if is_digest_or_identifier(m[0]) or any(a < end and start < b for _, a, b in known):
             continue
-        if end - start < max_ratio * n_tokens(m[0]):
+        if is_random(m[0], n_tokens, max_ratio):
             found.append(("random", start, end))
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 
