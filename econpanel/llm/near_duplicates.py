@@ -64,55 +64,58 @@ def _sketches(docs: DataFrame, size: int) -> DataFrame:
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of near rows of a sorted partition that share MIN_DEPTH values. With a null partner, also
-    the rows of regions that reach beyond the neighbours, and, marked as `edge`, the rows at the
-    partition's ends, whose region may go on in the next one."""
+    """Pairs of near rows of a sorted partition that share MIN_DEPTH values, `crowded` where their region
+    reaches beyond the neighbours. With a null partner, also the rows of such regions, and the rows at
+    the partition's ends, not marked as crowded, whose region may go on in the next one."""
     reach = NEIGHBOURS + 1
     before: pa.Table | None = None
     n_seen = 0
 
-    def paired(rows: pa.Table, partners: pa.Array, edge: bool = False) -> pa.RecordBatch:
+    def paired(rows: pa.Table, partners: pa.Array, crowded: np.ndarray) -> pa.RecordBatch:
         kept = rows.select(["tree", "key", "id", "n", "copies"]).append_column("partner", partners)
-        kept = kept.append_column("edge", pa.array([edge] * len(rows), pa.bool_()))
-        return kept.combine_chunks().to_batches()[0]
+        return kept.append_column("crowded", pa.array(crowded)).combine_chunks().to_batches()[0]
 
-    def alone(rows: pa.Table, edge: bool) -> pa.RecordBatch:
-        return paired(rows, pa.nulls(len(rows), pa.int64()), edge)
+    def alone(rows: pa.Table, crowded: bool) -> pa.RecordBatch:
+        return paired(rows, pa.nulls(len(rows), pa.int64()), np.full(len(rows), crowded))
 
     for batch in batches:
         rows = pa.Table.from_batches([batch])
         if not len(rows):
             continue
         if n_seen < reach:
-            yield alone(rows.slice(0, reach - n_seen), True)
+            yield alone(rows.slice(0, reach - n_seen), False)
         n_seen += len(rows)
         old = len(before) if before is not None else 0
         rows = pa.concat_tables([before, rows]) if before is not None else rows
         keys = np.frombuffer(b"".join(rows["key"].to_pylist()), ">u4").reshape(len(rows), MAX_DEPTH)[:, :MIN_DEPTH]
         tree, ids, n = (rows[c].to_numpy() for c in ("tree", "id", "n"))
+        far = np.flatnonzero((keys[reach:] == keys[:-reach]).all(1) & (tree[reach:] == tree[:-reach]))
+        crowded = np.zeros(len(rows), bool)
+        crowded[far[:, None] + np.arange(reach + 1)] = True
         for step in range(1, NEIGHBOURS + 1):
             near = (keys[step:] == keys[:-step]).all(1) & (tree[step:] == tree[:-step])
             near &= 100 * np.minimum(n[step:], n[:-step]) >= 80 * np.maximum(n[step:], n[:-step])
             at = np.flatnonzero(near)
             at = at[at + step >= old]
             if len(at):
-                yield paired(rows.take(at), pa.array(ids[at + step]))
-        far = np.flatnonzero((keys[reach:] == keys[:-reach]).all(1) & (tree[reach:] == tree[:-reach]))
-        crowded = np.unique(far[:, None] + np.arange(reach + 1))
-        if len(crowded):
-            yield alone(rows.take(crowded), False)
+                yield paired(rows.take(at), pa.array(ids[at + step]), crowded[at])
+        if len(far):
+            yield alone(rows.filter(pa.array(crowded)), True)
         before = rows.slice(max(0, len(rows) - reach))
     if before is not None:
-        yield alone(before, True)
+        yield alone(before, False)
+
+
+def _parts(rows: DataFrame, *columns: str) -> DataFrame:
+    """Rows with their region, dealt out in parts so that no task holds a whole region."""
+    region = F.substring("key", 1, 4 * MIN_DEPTH).alias("region")
+    return rows.select("tree", region, F.pmod(F.xxhash64("id"), F.lit(REGION_PARTS)).alias("part"), "id", *columns)
 
 
 def _with_leaders(rows: DataFrame) -> DataFrame:
     """Each row of a region paired with the region's leader, the text with most copies and then the
-    smallest id. Regions are dealt out in parts, so that no task holds a whole one."""
-    region = F.substring("key", 1, 4 * MIN_DEPTH)
-    members = rows.select(
-        "tree", region.alias("region"), F.pmod(F.xxhash64("id"), F.lit(REGION_PARTS)).alias("part"), "id", "n", "copies"
-    )
+    smallest id."""
+    members = _parts(rows, "n", "copies")
     rank = F.struct("copies", (-F.col("id")).alias("first"), "n")
     parts = members.groupBy("tree", "region", "part").agg(F.max(rank).alias("leader"))
     leaders = parts.withColumn("leader", F.max("leader").over(Window.partitionBy("tree", "region")))
@@ -133,34 +136,47 @@ def _forest(texts: DataFrame) -> DataFrame:
     forest = texts.select(
         F.inline(F.array(*orders)), F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "copies"
     )
-    schema = "tree int, key binary, id long, n long, copies long, partner long, edge boolean"
+    schema = "tree int, key binary, id long, n long, copies long, partner long, crowded boolean"
     near = (
         forest.repartitionByRange("tree", "key", "id")
         .sortWithinPartitions("tree", "key", "id")
         .mapInArrow(_neighbours, schema)
         .checkpoint()
     )
-    edges = near.where("edge").select("tree", "key", "id", "n", "copies").distinct()
+    edges = near.where("partner is null and not crowded").select("tree", "key", "id", "n", "copies").distinct()
     across = edges.repartitionByRange(1, "tree").sortWithinPartitions("tree", "key", "id").mapInArrow(_neighbours, schema)
     return near.unionByName(across.withColumn("across", F.lit(True)), allowMissingColumns=True).checkpoint()
 
 
 def _candidates(forest: DataFrame) -> DataFrame:
     """Pairs a < b of documents that are neighbours in some order, or of which one leads the other's
-    region, with the number of such orders."""
-    neighbours = forest.where("partner is not null").select("tree", "id", "partner")
-    pairs = neighbours.union(_with_leaders(forest.where("partner is null and across is null"))).where("partner != id")
+    region, with the number of such orders, and `crowded` where all of those orders were."""
+    neighbours = forest.where("partner is not null").select("tree", "id", "partner", "crowded")
+    leaders = _with_leaders(forest.where("partner is null and across is null")).withColumn("crowded", F.lit(True))
+    pairs = neighbours.union(leaders).where("partner != id")
     return pairs.groupBy(F.least("id", "partner").alias("a"), F.greatest("id", "partner").alias("b")).agg(
-        F.count_distinct("tree").alias("votes")
+        F.count_distinct("tree").alias("votes"), F.min("crowded").alias("crowded")
     )
 
 
-def _link_crowded(docs: DataFrame, ids: DataFrame, roots: DataFrame, size: int, percent: int) -> DataFrame:
-    """`roots` with all links between the documents of crowded regions, `ids`."""
+def _unsettled(forest: DataFrame, roots: DataFrame) -> DataFrame:
+    """The ids in crowded regions whose documents are not all in one group yet."""
+    rows = forest.where("partner is null and crowded").select("tree", "key", "id").distinct()
+    members = _parts(rows.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id")), "root")
+    ends = members.groupBy("tree", "region", "part").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+    region = Window.partitionBy("tree", "region")
+    mixed = ends.select("tree", "region", "part", F.min("low").over(region).alias("low"), F.max("high").over(region).alias("high"))
+    return members.join(mixed.where("low < high"), ["tree", "region", "part"], "left_semi").select("id").distinct()
+
+
+def _link_crowded(
+    docs: DataFrame, ids: DataFrame, roots: DataFrame, links: DataFrame, size: int, percent: int
+) -> DataFrame:
+    """`roots` with `links` and all links between the documents of crowded regions, `ids`."""
     texts = texts_of(points(texts_with(docs, ids), size, percent).checkpoint(), "counts", "excess", "leading")
     places = meeting_places(texts, percent).checkpoint()
     by_id = texts.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "counts", "excess")
-    return link_all(docs, places, by_id.checkpoint(), size, percent, roots)
+    return link_all(docs, places, by_id.checkpoint(), size, percent, roots, links)
 
 
 def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -182,7 +198,8 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int
     forest = _forest(texts.where("doc_id is not null"))
     candidates = _candidates(forest).checkpoint()
 
-    # A document's best partner links most groups; the other pairs matter only where they join two.
+    # A document's best partner links most groups; the other pairs matter only where they join two, and
+    # those of crowded regions are found again by the exact join.
     ranked = F.struct("votes", F.col("other"))
     sides = candidates.select("a", F.col("b").alias("other"), "votes").union(candidates.select("b", "a", "votes"))
     best = sides.groupBy("a").agg(F.max(ranked).alias("best")).select("a", F.col("best.other").alias("b"))
@@ -191,15 +208,17 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int
     sets = sets_of(docs, ids, shingle_words).checkpoint()
     groups = connect(confirmed(best, sets, percent))
     rest = (
-        candidates.join(best, ["a", "b"], "left_anti")
+        candidates.where("not crowded")
+        .join(best, ["a", "b"], "left_anti")
         .join(groups.toDF("a", "root_a"), "a", "left")
         .join(groups.toDF("b", "root_b"), "b", "left")
         .where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b"))
     )
-    roots = connect(confirmed(rest, sets, percent).union(groups.select("id", "root")))
-
-    crowded = forest.where("partner is null and not edge").select("id").distinct().checkpoint()
-    if not crowded.isEmpty():
-        roots = _link_crowded(docs, crowded, roots, shingle_words, percent)
+    links = confirmed(rest, sets, percent).checkpoint()
+    unsettled = _unsettled(forest, groups).checkpoint()
+    if unsettled.isEmpty():
+        roots = connect(links.union(groups.select("id", "root")))
+    else:
+        roots = _link_crowded(docs, unsettled, groups, links, shingle_words, percent)
     found = component_of_each(sketches, texts, roots)
     return found.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))

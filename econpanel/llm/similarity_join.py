@@ -189,12 +189,18 @@ def _all_others(places: DataFrame) -> DataFrame:
 
 
 def link_all(
-    docs: DataFrame, places: DataFrame, texts: DataFrame, size: int, percent: int, roots: DataFrame | None = None
+    docs: DataFrame,
+    places: DataFrame,
+    texts: DataFrame,
+    size: int,
+    percent: int,
+    roots: DataFrame | None = None,
+    known: DataFrame | None = None,
 ) -> DataFrame:
     """The smallest id that each document reaches by links, as (id, root); roots are left out.
 
     `places` are the documents' meeting places, and `texts` has their sizes and points by id. `roots` are
-    groups found before. The rounds end when no two documents of different groups are left that may link."""
+    groups found before, and `known` links (a, b) that are not in them yet. The rounds end when no two documents of different groups are left that may link."""
 
     def links(pairs: DataFrame) -> DataFrame:
         ids = pairs.select("a").union(pairs.select("b")).distinct().toDF("id")
@@ -209,6 +215,8 @@ def link_all(
         pairs = search_trees(_all_others(grouped).join(texts, "id"), nearest, percent).checkpoint()
         new = pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti")
         linked = links(new)
+        if known is not None:
+            linked, known = linked.union(known), None
         if not linked.isEmpty():
             roots = connect(linked.union(roots.select("id", "root")))
         if pairs.where("more").isEmpty():
