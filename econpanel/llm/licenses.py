@@ -1,19 +1,22 @@
-"""Licence scans over a positional index of the rarest words of licence notices.
+"""Licence scans over a positional index of the rarest words of licence texts.
 
-Each notice is known by its rarest words, measured over all documents, and their positions. Where
-several of them stand in a document at the distances that they have in the notice, the notice is
-laid over the document there, and counts if its mandatory phrases fit word by word.
+The index holds postings (word, notice, position) of all notices. For each notice, the rarest of its
+words that a document holds are looked up; a word is rare if few notices have it. Where two of them
+stand at the distance that they have in the notice, it is laid over the document there, and counts if
+its mandatory phrases stand near their places. So a notice is found by other words where one is
+missing or changed, and what is found in a document depends on no other document.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from econpanel.llm.words import ALPHANUMERIC, LOWER, Words, chunks, cut, hashes, text_bytes
@@ -21,23 +24,55 @@ from econpanel.llm.words import ALPHANUMERIC, LOWER, Words, chunks, cut, hashes,
 #: Phrases that tell of a licence wherever they stand, and their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-#: Notices by label, with the mandatory phrases of each.
-NOTICES = (
+#: The GNU licences: label, name and versions.
+GNU = (
+    ("gpl", "General Public License", ("2", "3")),
+    ("lgpl", "Lesser General Public License", ("2.1", "3")),
+    ("agpl", "Affero General Public License", ("3",)),
+)
+#: How they are named, and how their notice for source files puts it.
+GNU_FORMS = (
+    ("GNU {name} {number}", "version {}"),
+    ("GNU {name} {number}", "v{}"),
+    ("redistribute it and/or modify it under the terms of the GNU {name} as published by the Free Software"
+     " Foundation; either {number} of the License, or (at your option) any later version", "version {}"),
+)
+#: Other licences: label, a text, and its mandatory phrases.
+TEXTS = (
     ("apache-2.0", "Licensed under the Apache License, Version 2.0", ("apache license version 2 0",)),
-    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted",
+    ("apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/", ("apache license version 2 0",)),
+    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that"
+     " the following conditions are met: Redistributions of source code must retain the above copyright notice",
      ("redistribution and use in source and binary forms",)),
-    ("cc-by-4.0", "Licensed under CC BY 4.0", ("cc by 4 0",)),
-    ("cc-by-nc-4.0", "Licensed under CC BY-NC 4.0", ("cc by nc 4 0",)),
-    ("cc-by-sa-4.0", "Licensed under CC BY-SA 4.0", ("cc by sa 4 0",)),
-    ("gpl-2.0", "licensed under the GNU General Public License, version 2", ("general public license version 2",)),
-    ("gpl-3.0", "licensed under the GNU General Public License, version 3", ("general public license version 3",)),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby"
+     " granted, provided that the above copyright notice and this permission notice appear in all copies",
+     ("for any purpose with or without fee is hereby granted",)),
     ("mit", "Released under the MIT License", ("mit license",)),
-    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
-     ("permission is hereby granted free of charge",)),
+    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated"
+     " documentation files (the Software), to deal in the Software without restriction",
+     ("permission is hereby granted free of charge", "to any person obtaining a copy")),
     ("mpl-2.0", "subject to the terms of the Mozilla Public License, v. 2.0", ("mozilla public license v 2 0",)),
+    ("mpl-2.0", "Mozilla Public License Version 2.0", ("mozilla public license version 2 0",)),
+    ("unlicense", "This is free and unencumbered software released into the public domain",
+     ("free and unencumbered software released into the public domain",)),
+)
+#: Creative Commons licences of version 4.0, by their short and long names.
+CREATIVE = (
+    ("cc-by-4.0", "Attribution"),
+    ("cc-by-nc-4.0", "Attribution-NonCommercial"),
+    ("cc-by-nd-4.0", "Attribution-NoDerivatives"),
+    ("cc-by-sa-4.0", "Attribution-ShareAlike"),
+    ("cc-by-nc-nd-4.0", "Attribution-NonCommercial-NoDerivatives"),
+    ("cc-by-nc-sa-4.0", "Attribution-NonCommercial-ShareAlike"),
 )
-#: How many of its rarest words stand for a notice, and how many of them must agree on its place.
-RARE_WORDS, AGREEING = 3, 2
+#: Words that tell nothing of a licence, by which no notice is looked up.
+PLAIN = frozenset("a above all and any are as at be by for in into is it of or other that the this to use with without".split())
+#: How many of a notice's words in a document are looked up, and how many of them must agree on its place.
+RARE_WORDS, AGREEING = 6, 2
+#: How many words a mandatory phrase may stand away from its place.
+SLACK = 8
+#: Word numbers between two texts: more than the longest notice and SLACK.
+GAP = 1000
 #: The score of a document with a phrase but no whole notice.
 PHRASE_SCORE = 0.5
 
@@ -46,11 +81,42 @@ def _split(text: str) -> list[str]:
     return re.findall("[0-9a-z]+", text.lower())
 
 
+def _notices() -> tuple[tuple[str, str, tuple[str, ...]], ...]:
+    """All notices as (label, text, mandatory phrases), also the one-line tags of source files."""
+    found = list(TEXTS)
+    for short, name, versions in GNU:
+        for version in versions:
+            for form, number in GNU_FORMS:
+                phrases = (f"gnu {name}", number.format(version))
+                found.append((f"{short}-{float(version)}", form.format(name=name, number=phrases[1]), phrases))
+    for label, name in CREATIVE:
+        found.append((label, f"Licensed under {label}", (label,)))
+        found.append((label, f"Creative Commons {name} 4.0 International", (f"creative commons {name} 4 0",)))
+    tags = {label: f"SPDX-License-Identifier: {label}" for label, _, _ in found}
+    return (*found, *((label, tag, (tag,)) for label, tag in tags.items()))
+
+
+NOTICES = _notices()
 VOCABULARY = sorted({w for text in [*PHRASES, *(n[1] for n in NOTICES)] for w in _split(text)})
+PLACE = {w: k for k, w in enumerate(VOCABULARY)}
 
 
 def _ids(text: str) -> np.ndarray:
-    return np.array([VOCABULARY.index(w) for w in _split(text)])
+    return np.array([PLACE[w] for w in _split(text)])
+
+
+def _postings() -> list[list[tuple[int, np.ndarray]]]:
+    """For each notice its words, rarest first, each with its positions."""
+    held_by = Counter(w for n in NOTICES for w in set(_split(n[1])))
+    index = []
+    for _, text, _ in NOTICES:
+        words = np.array(_split(text))
+        rarest = sorted(set(words.tolist()) - PLAIN, key=lambda w: (held_by[w], w))
+        index.append([(PLACE[w], np.flatnonzero(words == w)) for w in rarest])
+    return index
+
+
+POSTINGS = _postings()
 
 
 def licence_words(texts: pa.Array) -> tuple[Words, np.ndarray]:
@@ -66,26 +132,6 @@ def licence_words(texts: pa.Array) -> tuple[Words, np.ndarray]:
     return words, np.where(codes[order][place] == found, order[place], -1)
 
 
-def document_frequencies(docs: DataFrame) -> np.ndarray:
-    """In how many documents each word of VOCABULARY occurs."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(VOCABULARY), np.int64)
-        for batch in batches:
-            for part in chunks(batch):
-                words, ids = licence_words(part.column("text"))
-                known = ids >= 0
-                pairs = np.unique(words.text_of[known] * len(VOCABULARY) + ids[known])
-                total += np.bincount(pairs % len(VOCABULARY), minlength=len(VOCABULARY))
-        yield pa.RecordBatch.from_pydict({"word": np.arange(len(total)), "n": total})
-
-    counted = docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    out = np.zeros(len(VOCABULARY), np.int64)
-    for word, n in counted.collect():
-        out[word] = n
-    return out
-
-
 def _fits(ids: np.ndarray, text: np.ndarray, starts: np.ndarray, phrase: np.ndarray) -> np.ndarray:
     """For each start and word of a phrase, whether the word stands there, in the start's text."""
     at = starts[:, None] + np.arange(len(phrase))
@@ -94,26 +140,53 @@ def _fits(ids: np.ndarray, text: np.ndarray, starts: np.ndarray, phrase: np.ndar
     return inside & (ids[at] == phrase) & (text[at] == text[starts][:, None])
 
 
-def find_notices(words: Words, ids: np.ndarray, frequencies: np.ndarray) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
-    """For each notice: its label, the texts that hold it, and the share of its words in place."""
+def find_notices(words: Words, ids: np.ndarray) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
+    """For each notice that stands in some text: its label, the texts that hold it, and the share of its
+    words in place."""
     text = words.text_of
-    for label, notice, phrases in NOTICES:
+    known = np.flatnonzero(ids >= 0)
+    known = known[np.argsort(ids[known], kind="stable")]
+    bounds = np.searchsorted(ids[known], np.arange(len(VOCABULARY) + 1))
+
+    def places(word: int) -> np.ndarray:
+        return known[bounds[word] : bounds[word + 1]]
+
+    def apart(at: np.ndarray) -> np.ndarray:
+        """Word numbers with a gap between texts, so that no notice reaches from one into the next."""
+        return at + text[at] * GAP
+
+    @cache
+    def phrase_places(phrase: str) -> np.ndarray:
+        starts = places(_ids(phrase)[0])
+        return apart(starts[_fits(ids, text, starts, _ids(phrase)).all(1)]) if len(starts) else starts
+
+    for (label, notice, phrases), postings in zip(NOTICES, POSTINGS, strict=True):
+        if not all(len(phrase_places(p)) for p in phrases):
+            continue
         form = _ids(notice)
-        rare = np.argsort(frequencies[form], kind="stable")[:RARE_WORDS]
-        starts = np.concatenate([np.flatnonzero(ids == form[p]) - p for p in rare])
-        starts, agreeing = np.unique(starts, return_counts=True)
-        starts = starts[agreeing >= AGREEING]
-        for phrase in map(_ids, phrases):
-            offset = next(k for k in range(len(form)) if np.array_equal(form[k : k + len(phrase)], phrase))
-            inside = (starts + offset >= 0) & (starts + offset < len(ids))
-            starts = starts[inside]
-            starts = starts[_fits(ids, text, starts + offset, phrase).all(1)] if len(starts) else starts
-        if len(starts):
-            anchor = text[np.clip(starts + offset, 0, None)]
-            at = starts[:, None] + np.arange(len(form))
+        looked_up = np.zeros(len(words.counts), np.int64)
+        starts, owners = [], []
+        for word, positions in postings:
+            at = places(word)
+            at = at[looked_up[text[at]] < RARE_WORDS]
+            looked_up[np.unique(text[at])] += 1
+            starts.append((apart(at)[:, None] - positions).ravel())
+            owners.append(np.repeat(text[at], len(positions)))
+        start, first, agreeing = np.unique(np.concatenate(starts), return_index=True, return_counts=True)
+        owner = np.concatenate(owners)[first]
+        good = agreeing >= AGREEING
+        for phrase in phrases:
+            wanted = _ids(phrase)
+            offset = next(k for k in range(len(form)) if np.array_equal(form[k : k + len(wanted)], wanted))
+            found = phrase_places(phrase)
+            low, high = start + offset - SLACK, start + offset + SLACK
+            good &= np.searchsorted(found, high, "right") > np.searchsorted(found, low)
+        start, owner = start[good], owner[good]
+        if len(start):
+            at = (start - owner * GAP)[:, None] + np.arange(len(form))
             inside = (at >= 0) & (at < len(ids))
             at = np.clip(at, 0, len(ids) - 1)
-            yield label, anchor, (inside & (ids[at] == form) & (text[at] == anchor[:, None])).mean(1)
+            yield label, owner, (inside & (ids[at] == form) & (text[at] == owner[:, None])).mean(1)
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
@@ -126,7 +199,6 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     sorted and joined by commas. Null and empty texts have no words and no labels. Repeated rows are
     judged alike; other columns are not used.
     """
-    frequencies = document_frequencies(docs)
     selected = docs.select("doc_id", "text")
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,7 +221,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
                         base[i].add(label)
                 labels = [set(x) for x in base]
                 score = np.where(places > 0, PHRASE_SCORE, 0.0)
-                for label, owner, share in find_notices(words, ids, frequencies):
+                for label, owner, share in find_notices(words, ids):
                     np.maximum.at(score, owner, share)
                     for i in np.unique(owner):
                         labels[i].add(label)
