@@ -15,7 +15,7 @@ from econpanel.llm.quality import score_quality
 from econpanel.llm.repeats import repeat_digests
 from econpanel.llm.secrets import secret_spans
 from econpanel.llm.similarity_join import group_similar
-from econpanel.llm.surrogates import replace_personal
+from econpanel.llm.surrogates import check_surrogates, replace_personal
 from econpanel.llm.toxicity import score_toxicity
 
 #: Documents with at least this score are predicted toxic, whatever their language.
@@ -84,10 +84,10 @@ def similar_documents_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def surrogates_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every document with personal data replaced, and what was replaced.
+    """Every document with personal data replaced, and what was replaced, checked for collisions.
 
     The key comes from the session setting KEY_SETTING. Without it each run draws a key of its own,
     so surrogates agree within the run and cannot be traced afterwards."""
     setting = spark.conf.get(KEY_SETTING, None)
     key = setting.encode() if setting else os.urandom(32)
-    return replace_personal(read(spark, source_dir, "documents").select("doc_id", "text"), key)
+    return check_surrogates(replace_personal(read(spark, source_dir, "documents").select("doc_id", "text"), key))

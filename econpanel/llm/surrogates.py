@@ -2,14 +2,15 @@
 
 A surrogate is the next value in a secret order of all values of its form. The order is a keyed
 permutation, so one value has the same surrogate in every document and run, two values never share
-one, no value is its own, and none of it needs a table of what was seen.
+one, no value is its own, and none of it needs a table of what was seen. The parts of a name have
+surrogates of their own, so a person who is named in full once and by one part later stays one person.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import pyarrow as pa
@@ -29,8 +30,10 @@ CLASS_OF = {c: s for s in CLASSES for c in s}
 
 #: Given names by script and gender; a name is replaced by another of its row.
 GIVEN_NAMES = (
-    ("Alice", "Anna", "Clara", "Emma", "Eva", "Julia", "Laura", "Lucia", "Maria", "Marie", "Mary", "Olivia", "Sarah", "Sofia"),
-    ("Carlos", "Daniel", "David", "Hans", "James", "Jean", "John", "Jose", "Lucas", "Martin", "Michael", "Paul", "Peter", "Thomas"),
+    ("Alice", "Anna", "Barbara", "Clara", "Elizabeth", "Emily", "Emma", "Eva", "Jennifer", "Jessica", "Julia", "Karen", "Laura",
+     "Linda", "Lucia", "Maria", "Marie", "Mary", "Nancy", "Olivia", "Patricia", "Sarah", "Sofia", "Susan"),
+    ("Andrew", "Carlos", "Charles", "Daniel", "David", "George", "Hans", "James", "Jean", "John", "Jose", "Joseph", "Kevin", "Lucas",
+     "Mark", "Martin", "Matthew", "Michael", "Paul", "Peter", "Richard", "Robert", "Steven", "Thomas", "William"),
     ("Анна", "Екатерина", "Елена", "Мария", "Наталья", "Ольга", "Светлана", "Татьяна"),
     ("Александр", "Алексей", "Андрей", "Дмитрий", "Иван", "Михаил", "Николай", "Сергей"),
 )
@@ -42,7 +45,16 @@ PHONE = re.compile(r"(\+\d{1,3})([ .-]?\(?\d{1,4}\)?(?:[ .-]?\d{2,4}){2,4})(?!\w
 ADDRESS = re.compile(r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?![\w]|\.\d)")
 CARD = re.compile(r"(?<!\w)\d(?:[ -]?\d){12,18}(?!\w)")
 SOCIAL = re.compile(r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])")
-NAME = re.compile(r"(?<!\w)([A-ZА-Я][a-zа-я]+)(?= ([A-ZА-Я][a-zа-яё]+)(?!\w))")
+#: Numbers without a country: area code in brackets or with a leading zero, or three groups of digits.
+NATIONAL = re.compile(
+    r"(?<![\w.+-])(?:\(\d{2,5}\)[ -]?\d{3,4}[ .-]?\d{3,4}|0\d{2,4}[ -]\d{3,4}[ -]?\d{3,4}|[2-9]\d\d([.-])\d{3}\1\d{4})(?![\w-])"
+)
+WORD = r"[A-ZА-ЯЁ][a-zа-яё]+(?!\w)"
+NAME = re.compile(rf"(?<!\w)({WORD})(?= ({WORD}))")
+#: What comes before a name, listed or not: a title, or words that introduce a person.
+TITLED = re.compile(rf"(?<!\w)(?:(?:Mr|Mrs|Ms|Miss|Dr|Prof)\.?|[Гг]-(?:н|жа)) ({WORD})(?: ({WORD}))?")
+INTRODUCED = re.compile(rf"(?<!\w)(?:[Mm]y name is|[Nn]ame:|[Ss]igned by|[Ww]ritten by) ({WORD}) ({WORD})")
+PART = re.compile(rf"(?<!\w){WORD}")
 
 ENTITIES = ArrayType(StructType([StructField(c, StringType()) for c in ("kind", "code", "surrogate")]))
 
@@ -99,6 +111,13 @@ class KeyedOrder:
             out.append(c)
         return "".join(reversed(out))
 
+    def text_among(self, value: str, belongs: Callable[[str], bool]) -> str:
+        """The next text of the same form that belongs to a group, to which `value` belongs too."""
+        value = self.text(value)
+        while not belongs(value):
+            value = self.text(value)
+        return value
+
 
 @lru_cache(maxsize=1 << 16)
 def surrogate(key: bytes, kind: str, value: str) -> str:
@@ -107,6 +126,8 @@ def surrogate(key: bytes, kind: str, value: str) -> str:
     if kind == "email":
         return order.text(value) + ".example"  # a top-level domain that nobody can own
     if kind == "phone":
+        if not value.startswith("+"):
+            return order.text_among(value, lambda v: (v.lstrip("(")[0] == "0") == (value.lstrip("(")[0] == "0"))
         country, number = PHONE.fullmatch(value).groups()
         return country + order.text(number)
     if kind == "address":
@@ -121,8 +142,12 @@ def surrogate(key: bytes, kind: str, value: str) -> str:
         return re.sub(r"\d", lambda _: next(filled), value)
     if kind == "name":
         given, family = value.split(" ")
-        row = ROW_OF[given]
-        return f"{row[order.next(row.index(given), len(row))]} {order.text(family)}"
+        return f"{surrogate(key, 'given', given)} {surrogate(key, 'family', family)}"
+    if kind == "given" and value in ROW_OF:
+        row = ROW_OF[value]
+        return row[order.next(row.index(value), len(row))]
+    if kind == "given":
+        return order.text_among(value, lambda v: v not in ROW_OF)
     return order.text(value)
 
 
@@ -132,6 +157,24 @@ def _check_digit(digits: str) -> int:
     return -sum(d - 9 * (d > 9) for d in doubled) % 10
 
 
+def _find_names(text: str) -> list[tuple[int, int, str]]:
+    """Full names, and where one of their parts stands alone in the same text."""
+    found = [(m.start(1), m.end(2), "name") for m in NAME.finditer(text) if m[1] in ROW_OF]
+    found += [(m.start(1), m.end(2), "name") for m in INTRODUCED.finditer(text)]
+    for m in TITLED.finditer(text):
+        if m[2]:
+            found.append((m.start(1), m.end(2), "name"))
+        else:
+            found.append((*m.span(1), "given" if m[1] in ROW_OF else "family"))
+    if not found:
+        return found
+    part_kinds: dict[str, str] = {}
+    for a, b, kind in found:
+        given, _, family = text[a:b].partition(" ")
+        part_kinds |= {given: "given", family: "family"} if kind == "name" else {given: kind}
+    return found + [(*m.span(), part_kinds[m[0]]) for m in PART.finditer(text) if m[0] in part_kinds]
+
+
 def find_personal(text: str) -> list[tuple[int, int, str]]:
     """Personal data of a text as (start, end, kind), in order and without overlaps; the first kind wins."""
     found: list[tuple[int, int, str]] = []
@@ -142,7 +185,8 @@ def find_personal(text: str) -> list[tuple[int, int, str]]:
     found += [(*m.span(), "address") for m in ADDRESS.finditer(text) if max(map(int, m[0].split("."))) < 256]
     found += [(*m.span(), "card") for m in CARD.finditer(text)]
     found += [(*m.span(), "social") for m in SOCIAL.finditer(text)]
-    found += [(m.start(1), m.end(2), "name") for m in NAME.finditer(text) if m[1] in ROW_OF]
+    found += [(*m.span(), "phone") for m in NATIONAL.finditer(text)]
+    found += _find_names(text)
     kept: list[tuple[int, int, str]] = []
     for span in sorted(found, key=lambda x: x[0]):
         if not kept or span[0] >= kept[-1][1]:
@@ -153,8 +197,10 @@ def find_personal(text: str) -> list[tuple[int, int, str]]:
 def replace_personal(docs: DataFrame, key: bytes) -> DataFrame:
     """`docs` with personal data in `text` replaced, and `entities`, what was replaced, in order.
 
-    Found are email and network addresses, phone, card and social security numbers, and known given
-    names with a family name. An entity has its kind, its surrogate, and a keyed code of the
+    Found are email and network addresses, phone, card and social security numbers, and names: known
+    given names with a family name, and what follows a title or an introduction. Wherever a part of a
+    found name stands alone in the same text, it is replaced as well, also where it is a common word at
+    the start of a sentence. An entity has its kind, its surrogate, and a keyed code of the
     original, which tells equal originals without showing them. Whoever has `key` can reverse the
     surrogates, so it has to stay secret. Null texts stay null and have no entities. Other columns
     pass through; one named `entities` is replaced.
@@ -192,3 +238,14 @@ def surrogate_collisions(replaced: DataFrame) -> DataFrame:
     shared = pairs.groupBy("kind", F.col("surrogate").alias("value")).agg(F.count("code").alias("others"))
     split = pairs.groupBy("kind", F.col("code").alias("value")).agg(F.count("surrogate").alias("others"))
     return shared.union(split).where("others > 1")
+
+
+def check_surrogates(replaced: DataFrame) -> DataFrame:
+    """`replaced`, kept in the checkpoint folder, once all its surrogates are known to be free of collisions.
+
+    Raises ValueError if any two originals share a surrogate, or one has several."""
+    kept = replaced.checkpoint()
+    wrong = surrogate_collisions(kept).take(3)
+    if wrong:
+        raise ValueError(f"surrogates collide: {wrong}")
+    return kept
