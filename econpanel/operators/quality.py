@@ -6,6 +6,7 @@ its cost is one scan whatever the number of columns or relations checked.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,6 +17,18 @@ from econpanel.operators.lookup import key_set
 
 # HLL sketch size: 2**14 buckets give a relative standard error of about 0.8%.
 SKETCH_LG_K = 14
+# Rows that one task puts together when they are dealt out by a column that hardly repeats.
+ROWS_A_TASK = 1_000_000
+
+
+def tasks_for(df: DataFrame) -> int:
+    """How many tasks take ``df`` apart by a column that hardly repeats.
+
+    Grouping by such a column saves nothing before the shuffle and keeps every value in memory. Rows
+    that are dealt out to this many tasks first are grouped where they arrive, so a task's memory does
+    not grow with the table. Parquet rows are counted from the files' footers.
+    """
+    return max(1, math.ceil(df.count() / ROWS_A_TASK))
 
 
 def _unpivot_profile(
@@ -55,23 +68,35 @@ def profile_table(
     columns: Sequence[str],
     period: Column,
     sketched: Sequence[str] = (),
+    ids: Sequence[str] = (),
 ) -> DataFrame:
     """Per column: rows, NULLs and distinct non-NULL values, with the table's first and last period.
 
     One aggregate computes every column's counts in the same scan. Exact distinct counts of
     several columns are planned by Spark as one expanded aggregation. Those of the ``sketched``
     columns are estimates from HLL sketches, built per task and merged, so no value is shuffled.
+    The ``ids``, columns whose values hardly repeat, are counted exactly in a scan of their own.
     """
     aggs: list[Column] = [F.count(F.lit(1)).alias("_rows")]
     for i, c in enumerate(columns):
         aggs.append(F.count_if(F.col(c).isNull()).alias(f"_nulls_{i}"))
+        if c in ids:
+            continue
         if c in sketched:
             distinct = F.hll_sketch_estimate(F.hll_sketch_agg(sketchable(df, c), SKETCH_LG_K))
         else:
             distinct = F.count_distinct(F.col(c))
         aggs.append(distinct.alias(f"_distinct_{i}"))
     aggs += [F.min(period).alias("_first"), F.max(period).alias("_last")]
-    return _unpivot_profile(df.agg(*aggs), columns)
+    stats = df.agg(*aggs)
+    for i, c in enumerate(columns):
+        if c in ids:
+            once = df.select(c).repartition(tasks_for(df), c).distinct()
+            stats = stats.unionByName(once.agg(F.count(c).alias(f"_distinct_{i}")), allowMissingColumns=True)
+    if ids:
+        # Each figure stands in one of the rows and is NULL in the others.
+        stats = stats.agg(*[F.max(c).alias(c) for c in stats.columns])
+    return _unpivot_profile(stats, columns)
 
 
 def code_pair_audit(

@@ -51,11 +51,11 @@ EXACT_BELOW = 2000
 
 
 def profile_prices(prices: DataFrame) -> DataFrame:
-    return profile_table(prices, PRICE_COLUMNS, F.year("date_from"))
+    return profile_table(prices, PRICE_COLUMNS, F.year("date_from"), ids=("id",))
 
 
 def profile_payroll(payroll: DataFrame) -> DataFrame:
-    return profile_table(payroll, PAYROLL_COLUMNS, F.col("payroll_year"))
+    return profile_table(payroll, PAYROLL_COLUMNS, F.col("payroll_year"), ids=("id",))
 
 
 def profile_economies(economies: DataFrame) -> DataFrame:
