@@ -133,6 +133,20 @@ def grain_check(
     return grouped.where(bad)
 
 
+def repeated_keys(df: DataFrame, keys: Sequence[str], id_column: str) -> DataFrame:
+    """Key groups with more than one row: their rows and their distinct ids.
+
+    Copies of an id are counted first, so that a key with very many rows is spread over tasks."""
+    tasks = tasks_for(df)
+    copies = df.repartition(tasks, *keys, id_column).groupBy(*keys, id_column).agg(F.count(F.lit(1)).alias("_n"))
+    return (
+        copies.repartition(tasks, *keys)
+        .groupBy(*keys)
+        .agg(F.sum("_n").alias("row_count"), F.count(id_column).alias("distinct_ids"))
+        .where(F.col("row_count") > 1)
+    )
+
+
 def duplicate_keys(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:
     """Key values occurring more than once, per table; keys shown as text."""
     parts = [

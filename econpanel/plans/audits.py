@@ -21,6 +21,7 @@ from econpanel.operators.quality import (
     profile_table,
     reconcile_totals,
     remap_codes,
+    repeated_keys,
 )
 from econpanel.sources.store import publish, read_current, store_root
 from econpanel.sources.tables import SCHEMAS, Tables
@@ -105,11 +106,7 @@ def economies_grain_check(economies: DataFrame) -> DataFrame:
 
 def price_grain_check(prices: DataFrame) -> DataFrame:
     """Measurement keys (category, region, start date) occurring more than once."""
-    return grain_check(
-        prices,
-        ["category_code", "region_code", "date_from"],
-        extra={"distinct_ids": F.count_distinct("id")},
-    )
+    return repeated_keys(prices, ["category_code", "region_code", "date_from"], "id")
 
 
 def dimension_key_check(t: Tables) -> DataFrame:

@@ -7,7 +7,7 @@ import re
 import pytest
 
 from econpanel.operators import quality
-from econpanel.plans.audits import profile_prices
+from econpanel.plans.audits import price_grain_check, profile_prices
 from fixtures import frame, price_rows
 
 
@@ -33,3 +33,13 @@ def test_profile_takes_ids_apart_in_as_many_tasks_as_they_need(spark, small_task
         "date_to": (950, 0, 3, 2006, 2008),
         "region_code": (950, 0, 1, 2006, 2008),
     }
+
+
+def test_grain_check_spreads_repeated_keys_over_tasks(spark, small_tasks):
+    rows = price_rows([(1, 2006, 1.0)] * 600 + [(2, 2006, 1.0, f"R{i}") for i in range(400)] + [(3, 2006, 1.0, "R")])
+    prices = frame(spark, "prices", [*rows, rows[0], rows[-1], (None, *rows[-1][1:])])
+    found = price_grain_check(prices)
+    assert found.rdd.getNumPartitions() == 11
+    assert sorted((r.category_code, r.region_code, r.row_count, r.distinct_ids) for r in found.collect()) == [
+        (1, None, 601, 600), (3, "R", 3, 1),
+    ]
