@@ -25,18 +25,21 @@ CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # ---------------------------------------------------------------- suspect prices
 
 
-def price_outlier_screen(prices: DataFrame, categories: DataFrame, far: int = FAR) -> DataFrame:
+def price_outlier_screen(prices: DataFrame, categories: DataFrame, far: int = FAR, landed: bool = False) -> DataFrame:
     """Prices that are zero, or ``far`` times above or below the median of their category and year.
 
-    Each id counts once; the median is that of all known categories' prices, suspects included."""
+    Each id counts once; the median is that of all known categories' prices, suspects included.
+    ``landed`` prices hold each id once already. There are as many medians as categories and calendar
+    years, so they are sent to the prices and no price is shuffled to meet its median."""
     known = key_set(categories, "code", "category_code")
-    rows = prices.dropDuplicates(["id"]).join(known, "category_code", "left_semi").withColumn("year", F.year("date_from"))
+    once = prices if landed else prices.dropDuplicates(["id"])
+    rows = once.join(known, "category_code", "left_semi").withColumn("year", F.year("date_from"))
     usual = exact_median(rows, ["category_code", "year"], "value", "median_value")
     value, median = exact("value"), exact("median_value")
     reason = (
         F.when(value <= 0, "not_positive").when(value > median * far, "high").when(value * far < median, "low")
     )
-    found = rows.join(usual, ["category_code", "year"]).withColumn("reason", reason).where("reason is not null")
+    found = rows.join(F.broadcast(usual), ["category_code", "year"]).withColumn("reason", reason).where("reason is not null")
     return found.select("id", "category_code", "region_code", "year", "value", "median_value", "reason")
 
 
@@ -151,12 +154,14 @@ def cleaned_wage_price_panel_job(spark: SparkSession, source_dir: str) -> DataFr
     table of its own, next to the means of the delivered facts."""
     t = Tables(spark, source_dir)
     recover_quarantined_rows_job(spark, source_dir)
-    clean = {
-        name: read_current(spark, landed_table(spark, source_dir, name), schema).where(F.col("outcome") == CLEAN)
+    landed = {
+        name: read_current(spark, landed_table(spark, source_dir, name), schema)
         for name, schema in (("prices", PRICES_LANDED), ("payroll", PAYROLL_LANDED))
     }
+    clean = {name: rows.where(F.col("outcome") == CLEAN) for name, rows in landed.items()}
     prices = clean["prices"].select(*SCHEMAS["prices"].fieldNames())
-    usual = prices.join(price_outlier_screen(t.prices, t.categories).select("id"), "id", "left_anti")
+    suspects = price_outlier_screen(landed["prices"].drop("year"), t.categories, landed=True)
+    usual = prices.join(suspects.select("id"), "id", "left_anti")
     target = os.path.join(store_root(spark, source_dir), "cleaned_panel")
     publish(wage_price_panel(clean["payroll"], t.industries, usual, t.categories), target, partition_by=("year",))
     return set_beside(read_current(spark, target, PANEL_SCHEMA), build_panel(t))

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from econpanel.operators.lookup import key_set
+from econpanel.operators.quality import tasks_for
 from econpanel.sources.store import missing_path, publish, read_current
 from econpanel.sources.tables import SCHEMAS
 
@@ -48,7 +49,8 @@ def screen(
     ``checks`` holds (column, code list, code list key, NULL allowed). ``extra`` holds further
     (condition that rejects, reason) pairs.
     """
-    out = rows.dropDuplicates(["id"])
+    # Ids hardly repeat. Dealt out as they come, rows stay near their neighbours and shuffle in fewer bytes.
+    out = rows.repartition(tasks_for(rows), "id").dropDuplicates(["id"])
     reason = None
     for i, (column, dim, dim_key, null_ok) in enumerate(checks):
         flag = f"_ok{i}"

@@ -8,6 +8,7 @@ import pytest
 
 from econpanel.operators import quality
 from econpanel.plans.audits import price_grain_check, profile_prices
+from econpanel.plans.cleaning import price_outlier_screen
 from fixtures import frame, price_rows
 
 
@@ -43,3 +44,12 @@ def test_grain_check_spreads_repeated_keys_over_tasks(spark, small_tasks):
     assert sorted((r.category_code, r.region_code, r.row_count, r.distinct_ids) for r in found.collect()) == [
         (1, None, 601, 600), (3, "R", 3, 1),
     ]
+
+
+def test_landed_prices_are_screened_where_they_lie(spark, capsys):
+    prices = frame(spark, "prices", price_rows([(1, 2010, v) for v in (10.0, 10.0, 12.0, 0.0, 1000.0)]))
+    categories = frame(spark, "categories", [(1, "Bread", 1.0, "kg")])
+    found = price_outlier_screen(prices, categories, landed=True)
+    assert "hashpartitioning(id#" not in plan_of(found, capsys)
+    assert sorted(found.collect()) == sorted(price_outlier_screen(prices, categories).collect())
+    assert found.count() == 2
