@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from econpanel.llm import similarity_join
 from econpanel.llm.meetings import confirmed
 from econpanel.llm.similarity_join import group_similar
 
@@ -67,3 +68,25 @@ def test_a_set_in_many_pairs_is_compared_with_all_partners(spark):
     sets = spark.createDataFrame([(i, [1, 2, 3, 4 + i % 2]) for i in range(1500)], "id long, shingles array<long>")
     pairs = spark.createDataFrame([(0, i) for i in range(1, 1500)], "a long, b long")
     assert sorted(r.b for r in confirmed(pairs, sets, 80).collect()) == list(range(2, 1500, 2))
+
+
+def test_versions_of_one_text_are_joined_without_searching_for_their_pairs(spark, monkeypatch):
+    rng = random.Random(4)
+    original = [f"w{k}" for k in range(300)]
+    texts = {300: " ".join(original)}
+    for i in range(300):
+        words = list(original)
+        for k in rng.sample(range(1, 299, 2), 12):
+            words[k] = f"v{i}x{k}"
+        texts[i] = " ".join(words)
+    searched = []
+
+    def search(*args):
+        pairs = search_trees(*args)
+        searched.append(pairs.count())
+        return pairs
+
+    search_trees = similarity_join.search_trees
+    monkeypatch.setattr(similarity_join, "search_trees", search)
+    assert found(spark, texts, 2) == dict.fromkeys(texts, 0)
+    assert sum(searched) < 30
